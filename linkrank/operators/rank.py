@@ -101,40 +101,64 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def rank_graph(
+def rank_graph_rounds(
     graph: LinkGraph,
-    rounds: int,
+    wanted: set[int] | list[int],
     prune: bool = False,
     start: DataFrame | None = None,
     checkpoint_every: int = CHECKPOINT_EVERY,
     on_round: Callable[[int, DataFrame], None] | None = None,
-) -> DataFrame:
-    """Scores after ``rounds`` rounds, as ``(keys…, title, score)``.
+) -> dict[int, DataFrame]:
+    """Scores after each round count in ``wanted``, from one run of the loop.
 
-    ``start`` optionally gives start scores (``keys…, title, score``) for some
-    vertices; the others start at 1.0. ``on_round(i, ranks)`` is called with
-    each materialised round, including round 0; asking for it checkpoints
-    every round.
+    Runs ``max(wanted)`` rounds and keeps the checkpointed scores of the
+    wanted rounds, so requests for 5, 10 and 15 rounds of one graph cost 15
+    rounds, not 30. ``on_round(i, ranks)`` is called with every round
+    including round 0, and asking for it checkpoints every round.
     """
-    if rounds < 1:
+    rounds = sorted(set(wanted))
+    if not rounds or rounds[0] < 1:
         raise ValueError("rounds must be at least 1")
     prepared = PreparedGraph(graph)
+    kept: dict[int, DataFrame] = {}
     try:
         ranks = prepared.seed(start)
         if on_round is not None:
             ranks = _cut(ranks)
             on_round(0, ranks)
-        for i in range(1, rounds + 1):
+        for i in range(1, rounds[-1] + 1):
             ranks = prepared.step(ranks, prune)
-            if on_round is not None or i % checkpoint_every == 0 or i == rounds:
+            if on_round is not None or i % checkpoint_every == 0 or i in rounds:
                 ranks = _cut(ranks)
             if on_round is not None:
                 on_round(i, ranks)
-        return ranks
+            if i in rounds:
+                kept[i] = ranks
+        return kept
     finally:
         prepared.release()
 
 
+def rank_graph(
+    graph: LinkGraph,
+    rounds: int,
+    prune: bool = False,
+    start: DataFrame | None = None,
+    checkpoint_every: int = CHECKPOINT_EVERY,
+    on_round: Callable[[int, DataFrame], None] | None = None,
+) -> DataFrame:
+    """Scores after ``rounds`` rounds, as ``(keys…, title, score)``.
+
+    ``start`` optionally gives start scores (``keys…, title, score``) for some
+    vertices; the others start at 1.0. ``on_round(i, ranks)`` is called with
+    each materialised round, including round 0; asking for it checkpoints
+    every round.
+    """
+    if rounds < 1:
+        raise ValueError("rounds must be at least 1")
+    return rank_graph_rounds(graph, {rounds}, prune, start, checkpoint_every, on_round)[rounds]
+
+
 def rank_history(graph: LinkGraph, rounds: int, prune: bool = False) -> DataFrame:
     """Scores after every round 0…``rounds``, as ``(iteration, keys…, title, score)``."""
     frames: list[DataFrame] = []

@@ -86,14 +86,15 @@ def revision_as_of_many(
     # 1-based position of the first sorted cutoff after ts; 0 when none is.
     slot = F.array_position(F.transform(sorted_lits, lambda c: F.col("ts") < c), True)
     dated = revisions.where(F.col("ts").isNotNull()).withColumn("_slot", slot).where(F.col("_slot") > 0)
-    per_slot = _pick(dated, ["title", "_slot"], ["ts", "rev_id"], columns)
+    carried = ["ts", "rev_id", *[c for c in columns if c not in ("ts", "rev_id")]]
+    per_slot = _pick(dated, ["title", "_slot"], ["ts", "rev_id"], carried)
     spread = per_slot.withColumn(
         "_slot", F.explode(F.sequence(F.col("_slot"), F.lit(len(cutoffs))))
     )
     picked = _pick(spread, ["_slot", "title"], ["ts", "rev_id"], columns)
     position = F.array(*[F.lit(i) for i in order])
     return picked.select(
-        F.element_at(position, F.col("_slot")).alias(key), "title", *columns
+        F.element_at(position, F.col("_slot").cast("int")).alias(key), "title", *columns
     )
 
 

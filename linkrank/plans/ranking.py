@@ -29,10 +29,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions import article_links
 from linkrank.operators.graph import LinkGraph, as_of_graph, first_link_graph, latest_graph
-from linkrank.operators.rank import rank_graph
+from linkrank.operators.rank import rank_graph, rank_history, rank_until_converged
 from linkrank.operators.snapshot import latest_revision, revision_as_of
-from linkrank.sources.sinks import write_ranking, write_scores_tsv
+from linkrank.operators.topk import top_k
+from linkrank.sources.sinks import write_history, write_ranking, write_scores_tsv
 from linkrank.sources.tables import new_run_dir, read_revisions
 
 PROFILES = ("latest", "as_of", "as_of_pruned", "as_of_first_link")
@@ -128,3 +130,37 @@ def top_ten_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best pages of the current graph after ten rounds."""
     ranks = rank_profile(read_revisions(spark, tables_dir), "latest", 10)
     return ranks.orderBy(F.desc(F.round("score", 9)), F.asc("title")).limit(10)
+
+
+def top_pages_job(spark: SparkSession, tables_dir: str, k: int = 19, cutoff: str = PUBLISHED_CUTOFF) -> DataFrame:
+    """The ``k`` best pages of the point-in-time ranking, numbered from 1."""
+    ranks = rank_profile(read_revisions(spark, tables_dir), "as_of", AS_OF_ROUNDS, cutoff)
+    return top_k(ranks, k).select(F.col("position").cast("int"), "title", "score")
+
+
+def rank_history_job(spark: SparkSession, tables_dir: str, rounds: int = 5, output_dir: str | None = None) -> DataFrame:
+    """Current-graph scores after every round 0…``rounds``, written partitioned by round."""
+    history = rank_history(profile_graph(read_revisions(spark, tables_dir), "latest"), rounds)
+    path = os.path.join(output_dir or new_run_dir(spark, "rank_history"), "history")
+    write_history(history.withColumn("iteration", F.col("iteration").cast("int")), path)
+    return spark.read.parquet(path).select(F.col("iteration").cast("int"), "title", "score")
+
+
+def rank_until_converged_job(
+    spark: SparkSession, tables_dir: str, tolerance: float = 1e-6, max_rounds: int = 100
+) -> DataFrame:
+    """Current-graph ranking run until no score moves by ``tolerance``."""
+    ranks, rounds = rank_until_converged(profile_graph(read_revisions(spark, tables_dir), "latest"), tolerance, max_rounds)
+    return ranks.withColumn("rounds", F.lit(rounds).cast("int"))
+
+
+def category_rank_job(spark: SparkSession, tables_dir: str, rounds: int = LATEST_ROUNDS) -> DataFrame:
+    """Current scores summed per category, with each category's best page."""
+    snap = latest_revision(read_revisions(spark, tables_dir), ("main", "category"))
+    ranks = rank_graph(latest_graph(snap), rounds)
+    members = snap.select("title", F.explode(F.array_distinct(article_links("category"))).alias("category"))
+    scored = members.join(ranks, "title")
+    best = F.min(F.struct(-F.round("score", 9), F.col("title"))).alias("best")
+    return scored.groupBy("category").agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("score").alias("total_score"), best
+    ).select("category", "pages", "total_score", F.col("best.title").alias("top_title"))
