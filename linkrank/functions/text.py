@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+
+
+def empty_strings() -> Column:
+    """An empty ``array<string>`` literal."""
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -25,7 +29,7 @@ def space_tokens(c: Column | str) -> Column:
     ``[""]``.
     """
     trimmed = F.btrim(_col(c), F.lit(" "))
-    return F.when(trimmed == "", EMPTY_STRINGS).otherwise(F.split(trimmed, " +"))
+    return F.when(trimmed == "", empty_strings()).otherwise(F.split(trimmed, " +"))
 
 
 def list_tokens(line: Column | str) -> Column:
@@ -39,7 +43,7 @@ def article_links(c: Column | str = "main") -> Column:
 
     A null list has no links. Order and repeats are kept.
     """
-    return F.filter(F.coalesce(_col(c), EMPTY_STRINGS), lambda x: x.isNotNull() & (x != ""))
+    return F.filter(F.coalesce(_col(c), empty_strings()), lambda x: x.isNotNull() & (x != ""))
 
 
 def format_double(c: Column | str) -> Column:
