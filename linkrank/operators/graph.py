@@ -31,6 +31,9 @@ class LinkGraph:
     edges: DataFrame
     vertices: DataFrame
     keys: list[str] = field(default_factory=list)
+    # The snapshot both frames derive from; the rank loop caches it while it
+    # lays out edges and vertices, so the history is aggregated only once.
+    source: DataFrame | None = None
 
 
 def occurrence_edges(snapshot: DataFrame, keys: Sequence[str] = (), links: str = "main") -> DataFrame:
@@ -85,19 +88,19 @@ def edge_end_vertices(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def latest_graph(snapshot: DataFrame, keys: Sequence[str] = ()) -> LinkGraph:
     """Graph of the id-based snapshot: all occurrences, self-links kept."""
     edges = occurrence_edges(snapshot, keys)
-    return LinkGraph(edges, page_vertices(snapshot, edges, keys), list(keys))
+    return LinkGraph(edges, page_vertices(snapshot, edges, keys), list(keys), snapshot)
 
 
 def as_of_graph(snapshot: DataFrame, keys: Sequence[str] = ()) -> LinkGraph:
     """Graph of the documented point-in-time rule: distinct non-self links."""
     edges = distinct_edges(snapshot, keys)
-    return LinkGraph(edges, page_vertices(snapshot, edges, keys), list(keys))
+    return LinkGraph(edges, page_vertices(snapshot, edges, keys), list(keys), snapshot)
 
 
 def first_link_graph(snapshot: DataFrame, keys: Sequence[str] = ()) -> LinkGraph:
     """Graph of the point-in-time rule as originally coded: first link as source."""
     edges = first_link_edges(snapshot, keys)
-    return LinkGraph(edges, edge_end_vertices(edges, keys), list(keys))
+    return LinkGraph(edges, edge_end_vertices(edges, keys), list(keys), snapshot)
 
 
 def adjacency_lists(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

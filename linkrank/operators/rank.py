@@ -52,6 +52,7 @@ class PreparedGraph:
         by_src = Window.partitionBy(*keys, "src")
         self.keys = keys
         self.partitions = n
+        source = graph.source.persist(StorageLevel.MEMORY_AND_DISK) if graph.source is not None else None
         self.edges = (
             graph.edges.repartition(n, *keys, "src")
             .withColumn("weight", F.col("mult") / F.sum("mult").over(by_src))
@@ -59,6 +60,10 @@ class PreparedGraph:
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         self.vertices = graph.vertices.repartition(n, *keys, "title").persist(StorageLevel.MEMORY_AND_DISK)
+        if source is not None:
+            self.edges.count()
+            self.vertices.count()
+            source.unpersist()
 
     def seed(self, start: DataFrame | None = None) -> DataFrame:
         """Round-0 scores: ``start`` where it has a score, 1.0 elsewhere."""
