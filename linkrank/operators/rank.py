@@ -23,7 +23,8 @@ Many graphs are ranked together by putting their key columns in ``keys``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -59,7 +60,13 @@ class PreparedGraph:
             .select(*keys, "src", "dst", "weight")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        self.vertices = graph.vertices.repartition(n, *keys, "title").persist(StorageLevel.MEMORY_AND_DISK)
+        # Sorted within partitions so each round's merge join with the inflow
+        # sorts only the inflow, never the cached vertices.
+        self.vertices = (
+            graph.vertices.repartition(n, *keys, "title")
+            .sortWithinPartitions(*keys, "title")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         if source is not None:
             self.edges.count()
             self.vertices.count()
@@ -101,6 +108,24 @@ class PreparedGraph:
         self.vertices.unpersist()
 
 
+@contextmanager
+def fixed_layout(spark) -> Iterator[None]:
+    """Run the rounds without adaptive re-planning, restoring the setting after.
+
+    The loop's partitioning is fixed by the cached edges and vertices, no join
+    side of a round is skewed (one row per page, or one revision's links) and
+    partial aggregation absorbs popular targets, so adaptive execution has
+    nothing to change; re-planning after every stage only adds per-round cost.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _cut(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -127,23 +152,36 @@ def rank_graph_rounds(
     prepared = PreparedGraph(graph)
     kept: dict[int, DataFrame] = {}
     try:
-        ranks = prepared.seed(start)
-        if on_round is not None:
-            ranks = _cut(ranks)
-            on_round(0, ranks)
-        for i in range(1, rounds[-1] + 1):
-            ranks = prepared.step(ranks, prune)
-            if on_round is not None or i % checkpoint_every == 0 or i in rounds:
-                ranks = _cut(ranks)
-            if on_round is not None:
-                on_round(i, ranks)
-            if i in rounds:
-                kept[i] = ranks
-        return kept
+        with fixed_layout(graph.edges.sparkSession):
+            return _run_rounds(prepared, rounds, prune, start, checkpoint_every, on_round, kept)
     finally:
         prepared.release()
 
 
+def _run_rounds(
+    prepared: PreparedGraph,
+    rounds: list[int],
+    prune: bool,
+    start: DataFrame | None,
+    checkpoint_every: int,
+    on_round: Callable[[int, DataFrame], None] | None,
+    kept: dict[int, DataFrame],
+) -> dict[int, DataFrame]:
+    ranks = prepared.seed(start)
+    if on_round is not None:
+        ranks = _cut(ranks)
+        on_round(0, ranks)
+    for i in range(1, rounds[-1] + 1):
+        ranks = prepared.step(ranks, prune)
+        if on_round is not None or i % checkpoint_every == 0 or i in rounds:
+            ranks = _cut(ranks)
+        if on_round is not None:
+            on_round(i, ranks)
+        if i in rounds:
+            kept[i] = ranks
+    return kept
+
+
 def rank_graph(
     graph: LinkGraph,
     rounds: int,
@@ -184,32 +222,39 @@ def rank_until_converged(
     extra shuffle) and brings back one number, the largest change.
     """
     prepared = PreparedGraph(graph)
-    keys = prepared.keys
-    held: DataFrame | None = None
+    held: list[DataFrame] = []
     try:
-        ranks = _cut(prepared.seed())
-        rounds = 0
-        while rounds < max_rounds:
-            rounds += 1
-            previous = ranks.withColumnRenamed("score", "score_prev")
-            nxt = (
-                previous.join(prepared.inflow(ranks), [*keys, "title"], "left")
-                .withColumn("score", BASE + DAMPING * F.coalesce("inflow", F.lit(0.0)))
-                .select(*keys, "title", "score", F.abs(F.col("score") - F.col("score_prev")).alias("delta"))
-            )
-            if rounds % checkpoint_every == 0:
-                nxt = _cut(nxt)
-            else:
-                nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-            moved = nxt.agg(F.max("delta")).first()[0]
-            if held is not None:
-                held.unpersist()
-            held = nxt
-            ranks = nxt.select(*keys, "title", "score")
-            if moved is None or moved < tolerance:
-                break
-        return _cut(ranks), rounds
+        with fixed_layout(graph.edges.sparkSession):
+            return _converge(prepared, tolerance, max_rounds, checkpoint_every, held)
     finally:
-        if held is not None:
-            held.unpersist()
+        for h in held:
+            h.unpersist()
         prepared.release()
+
+
+def _converge(
+    prepared: PreparedGraph, tolerance: float, max_rounds: int, checkpoint_every: int, held: list[DataFrame]
+) -> tuple[DataFrame, int]:
+    keys = prepared.keys
+    ranks = _cut(prepared.seed())
+    rounds = 0
+    while rounds < max_rounds:
+        rounds += 1
+        previous = ranks.withColumnRenamed("score", "score_prev")
+        nxt = (
+            previous.join(prepared.inflow(ranks), [*keys, "title"], "left")
+            .withColumn("score", BASE + DAMPING * F.coalesce("inflow", F.lit(0.0)))
+            .select(*keys, "title", "score", F.abs(F.col("score") - F.col("score_prev")).alias("delta"))
+        )
+        if rounds % checkpoint_every == 0:
+            nxt = _cut(nxt)
+        else:
+            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(nxt)
+        moved = nxt.agg(F.max("delta")).first()[0]
+        while len(held) > 1:
+            held.pop(0).unpersist()
+        ranks = nxt.select(*keys, "title", "score")
+        if moved is None or moved < tolerance:
+            break
+    return _cut(ranks), rounds

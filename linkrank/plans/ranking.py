@@ -164,3 +164,13 @@ def category_rank_job(spark: SparkSession, tables_dir: str, rounds: int = LATEST
     return scored.groupBy("category").agg(
         F.count(F.lit(1)).alias("pages"), F.sum("score").alias("total_score"), best
     ).select("category", "pages", "total_score", F.col("best.title").alias("top_title"))
+
+
+def top_pages_latest_job(spark: SparkSession, tables_dir: str, k: int = 18, rounds: int = LATEST_ROUNDS) -> DataFrame:
+    """The ``k`` best pages of the current graph after ``rounds`` rounds, numbered from 1.
+
+    The companion of :func:`top_pages` for the id-based snapshot, as in the
+    published result list of the latest-revision job.
+    """
+    ranks = rank_profile(read_revisions(spark, tables_dir), "latest", rounds)
+    return top_k(ranks, k).select(F.col("position").cast("int"), "title", "score")

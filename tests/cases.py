@@ -51,6 +51,7 @@ ORACLE_CASES = {
     "incremental_rank_update": (state_jobs.incremental_rank_update_job, ["title"]),
     "rank_history": (ranking.rank_history_job, ["iteration", "title"]),
     "top_pages": (ranking.top_pages_job, ["position"]),
+    "top_pages_latest": (ranking.top_pages_latest_job, ["position"]),
     "category_rank": (ranking.category_rank_job, ["category"]),
     "yearly_top_pages": (timeline.yearly_top_pages_job, ["year", "position"]),
     "rank_change_between_cutoffs": (timeline.rank_change_between_cutoffs_job, ["title"]),
