@@ -33,7 +33,19 @@ class LinkGraph:
     keys: list[str] = field(default_factory=list)
     # The snapshot both frames derive from; the rank loop caches it while it
     # lays out edges and vertices, so the history is aggregated only once.
-    source: DataFrame | None = None
+    source: DataFrame | list[DataFrame] | None = None
+
+
+def union_graphs(graphs: list[LinkGraph]) -> LinkGraph:
+    """Several keyed graphs (same key columns, distinct key values) as one."""
+    edges, vertices = graphs[0].edges, graphs[0].vertices
+    for g in graphs[1:]:
+        edges = edges.unionByName(g.edges, allowMissingColumns=True)
+        vertices = vertices.unionByName(g.vertices, allowMissingColumns=True)
+    sources: list[DataFrame] = []
+    for g in graphs:
+        sources += g.source if isinstance(g.source, list) else [g.source] if g.source is not None else []
+    return LinkGraph(edges, vertices, list(graphs[0].keys), sources)
 
 
 def occurrence_edges(snapshot: DataFrame, keys: Sequence[str] = (), links: str = "main") -> DataFrame:

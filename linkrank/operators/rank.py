@@ -53,7 +53,9 @@ class PreparedGraph:
         by_src = Window.partitionBy(*keys, "src")
         self.keys = keys
         self.partitions = n
-        source = graph.source.persist(StorageLevel.MEMORY_AND_DISK) if graph.source is not None else None
+        sources = graph.source if isinstance(graph.source, list) else [graph.source] if graph.source is not None else []
+        for src in sources:
+            src.persist(StorageLevel.MEMORY_AND_DISK)
         self.edges = (
             graph.edges.repartition(n, *keys, "src")
             .withColumn("weight", F.col("mult") / F.sum("mult").over(by_src))
@@ -67,15 +69,16 @@ class PreparedGraph:
             .sortWithinPartitions(*keys, "title")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        if source is not None:
+        if sources:
             self.edges.count()
             self.vertices.count()
-            source.unpersist()
+            for src in sources:
+                src.unpersist()
 
     def seed(self, start: DataFrame | None = None) -> DataFrame:
         """Round-0 scores: ``start`` where it has a score, 1.0 elsewhere."""
         if start is None:
-            return self.vertices.withColumn("score", F.lit(START_SCORE))
+            return self.vertices.select(*self.keys, "title", F.lit(START_SCORE).alias("score"))
         given = start.select(*self.keys, "title", F.col("score").alias("_given"))
         return self.vertices.join(given, [*self.keys, "title"], "left").select(
             *self.keys, "title", F.coalesce("_given", F.lit(START_SCORE)).alias("score")
@@ -89,17 +92,22 @@ class PreparedGraph:
         )
         return shares.groupBy(*self.keys, "title").agg(F.sum("share").alias("inflow"))
 
-    def step(self, ranks: DataFrame, prune: bool = False) -> DataFrame:
+    def step(self, ranks: DataFrame, prune: bool | str = False) -> DataFrame:
         """One synchronous round.
 
         Without ``prune`` every vertex is kept (0.15 when it receives nothing).
         With ``prune`` only vertices receiving a share from a scored vertex are
         scored; the others drop out, as the original point-in-time job did.
+        ``prune`` may also name a boolean column of the vertices, so graphs
+        with either rule are ranked in one loop.
         """
         inflow = self.inflow(ranks)
-        if prune:
+        if prune is True:
             return inflow.select(*self.keys, "title", (BASE + DAMPING * F.col("inflow")).alias("score"))
-        return self.vertices.join(inflow, [*self.keys, "title"], "left").select(
+        joined = self.vertices.join(inflow, [*self.keys, "title"], "left")
+        if isinstance(prune, str):
+            joined = joined.where(~F.col(prune) | F.col("inflow").isNotNull())
+        return joined.select(
             *self.keys, "title", (BASE + DAMPING * F.coalesce("inflow", F.lit(0.0))).alias("score")
         )
 
@@ -134,7 +142,7 @@ def _cut(df: DataFrame) -> DataFrame:
 def rank_graph_rounds(
     graph: LinkGraph,
     wanted: set[int] | list[int],
-    prune: bool = False,
+    prune: bool | str = False,
     start: DataFrame | None = None,
     checkpoint_every: int = CHECKPOINT_EVERY,
     on_round: Callable[[int, DataFrame], None] | None = None,
@@ -161,7 +169,7 @@ def rank_graph_rounds(
 def _run_rounds(
     prepared: PreparedGraph,
     rounds: list[int],
-    prune: bool,
+    prune: bool | str,
     start: DataFrame | None,
     checkpoint_every: int,
     on_round: Callable[[int, DataFrame], None] | None,
@@ -185,7 +193,7 @@ def _run_rounds(
 def rank_graph(
     graph: LinkGraph,
     rounds: int,
-    prune: bool = False,
+    prune: bool | str = False,
     start: DataFrame | None = None,
     checkpoint_every: int = CHECKPOINT_EVERY,
     on_round: Callable[[int, DataFrame], None] | None = None,

@@ -30,9 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions import article_links
-from linkrank.operators.graph import LinkGraph, as_of_graph, first_link_graph, latest_graph
-from linkrank.operators.rank import rank_graph, rank_history, rank_until_converged
-from linkrank.operators.snapshot import latest_revision, revision_as_of
+from linkrank.operators.graph import LinkGraph, as_of_graph, first_link_graph, latest_graph, union_graphs
+from linkrank.operators.rank import rank_graph, rank_graph_rounds, rank_history, rank_until_converged
+from linkrank.operators.snapshot import cutoff_literal_key, latest_revision, revision_as_of, revision_as_of_many
 from linkrank.operators.topk import top_k
 from linkrank.sources.sinks import write_history, write_ranking, write_scores_tsv
 from linkrank.sources.tables import new_run_dir, read_revisions
@@ -76,6 +76,48 @@ def rank_profile(
     return rank_graph(profile_graph(revisions, profile, cutoff), rounds, prune=profile in PRUNED_PROFILES)
 
 
+def profile_graphs(revisions: DataFrame, specs: list[tuple[int, str, str | None]]) -> LinkGraph:
+    """One keyed graph (key ``g``) holding a graph per ``(g, profile, cutoff)`` spec.
+
+    The vertices carry a ``prune`` flag, so a single rank loop ranks every
+    profile at once. All point-in-time snapshots come from one aggregation
+    over the history, and the latest-revision snapshot from another. The
+    spec table is broadcast: its size is the number of specs, not the data.
+    """
+    spark = revisions.sparkSession
+    pruned = sorted(g for g, p, _ in specs if p in PRUNED_PROFILES)
+    parts: list[LinkGraph] = []
+    for g, profile, _ in specs:
+        if profile == "latest":
+            parts.append(latest_graph(current_snapshot(revisions).withColumn("g", F.lit(g)), ["g"]))
+        elif profile not in PROFILES:
+            raise ValueError(f"unknown profile {profile!r}; expected one of {PROFILES}")
+    timed = [(g, p, c) for g, p, c in specs if p != "latest"]
+    if timed:
+        cutoffs = sorted({c for _, _, c in timed}, key=cutoff_literal_key)
+        by_cutoff = revision_as_of_many(revisions, cutoffs, ("main",), key="c")
+        table = spark.createDataFrame(
+            [(g, cutoffs.index(c), p) for g, p, c in timed], "g int, c int, profile string"
+        )
+        for first_link in (False, True):
+            chosen = table.where((F.col("profile") == "as_of_first_link") == F.lit(first_link))
+            if not [1 for _, p, _ in timed if (p == "as_of_first_link") == first_link]:
+                continue
+            snap = by_cutoff.join(F.broadcast(chosen), "c").select("g", "title", "main")
+            graph = first_link_graph(snap, ["g"]) if first_link else as_of_graph(snap, ["g"])
+            parts.append(LinkGraph(graph.edges, graph.vertices, ["g"], by_cutoff))
+    graph = union_graphs(parts)
+    flagged = graph.vertices.withColumn("prune", F.col("g").isin(pruned) if pruned else F.lit(False))
+    return LinkGraph(graph.edges, flagged, ["g"], graph.source)
+
+
+def rank_profiles(
+    revisions: DataFrame, specs: list[tuple[int, str, str | None]], rounds: set[int]
+) -> dict[int, DataFrame]:
+    """``(g, title, score)`` for every spec after each round count in ``rounds``, from one loop."""
+    return rank_graph_rounds(profile_graphs(revisions, specs), rounds, prune="prune")
+
+
 def rank_latest_job(
     spark: SparkSession, tables_dir: str, rounds: int = LATEST_ROUNDS, output_dir: str | None = None
 ) -> DataFrame:

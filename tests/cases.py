@@ -57,4 +57,6 @@ ORACLE_CASES = {
     "rank_change_between_cutoffs": (timeline.rank_change_between_cutoffs_job, ["title"]),
     "link_graph_diff": (timeline.link_graph_diff_job, ["src", "dst"]),
     "snapshot_graph_stats": (timeline.snapshot_graph_stats_job, ["year"]),
+    "rank_requests": (timeline.rank_requests_job, ["request_id", "position"]),
+    "profile_comparison": (timeline.profile_comparison_job, ["title"]),
 }
