@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from linkrank.operators.graph import LinkGraph
-from linkrank.sources.tables import ensure_checkpoint_dir
+from linkrank.operators.lineage import cut
 
 BASE = 0.15
 DAMPING = 0.85
@@ -135,8 +135,7 @@ def fixed_layout(spark) -> Iterator[None]:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return cut(df)
 
 
 def rank_graph_rounds(

@@ -3,6 +3,7 @@
 from linkrank.plans import (
     approx_jobs,
     dump_jobs,
+    export_jobs,
     graph_reports,
     history_reports,
     ranking,
@@ -59,4 +60,6 @@ ORACLE_CASES = {
     "snapshot_graph_stats": (timeline.snapshot_graph_stats_job, ["year"]),
     "rank_requests": (timeline.rank_requests_job, ["request_id", "position"]),
     "profile_comparison": (timeline.profile_comparison_job, ["title"]),
+    "export_records": (export_jobs.export_records_job, ["rev_id"]),
+    "rank_until_converged": (ranking.rank_until_converged_job, ["title"]),
 }
