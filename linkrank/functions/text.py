@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
 def empty_strings() -> Column:
     """An empty ``array<string>`` literal."""
     return F.array().cast("array<string>")

@@ -134,3 +134,16 @@ def test_written_records_read_back_as_the_rows(spark, data_dir):
         return sorted((tuple(r) for r in df.collect()), key=repr)
 
     assert rows(back) == rows(cleaned)
+
+
+def test_records_cut_across_chunks_are_joined(spark):
+    text = GOOD + "\n\n" + GOOD.replace(" 11 ", " 12 ") + "\n\n" + GOOD.replace(" 11 ", " 13 ")
+    cuts = sorted({0, 95, 96, len(GOOD) + 2, len(GOOD) + 40, len(text) - 10, len(text)})
+    pieces = [text[a:b] for a, b in zip(cuts, cuts[1:])]
+    offsets = [len(text[:a].encode("utf-8")) for a in cuts[:-1]]
+    chunks = spark.createDataFrame(
+        [("f", o, p) for o, p in zip(offsets, pieces)], "dump_file string, byte_offset bigint, value string"
+    )
+    checked = validate_records(records_from_chunks(chunks))
+    assert [r["valid"] for r in checked.collect()] == [True, True, True]
+    assert sorted(r["rev_id"] for r in typed_revisions(checked).collect()) == [11, 12, 13]
