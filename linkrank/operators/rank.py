@@ -44,24 +44,60 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+# A source with more distinct out-edges than this is split over SPLIT tasks.
+HEAVY_EDGES = 100_000
+SPLIT = 64
+
+
 class PreparedGraph:
-    """A graph laid out for the rank loop; call :meth:`release` when done."""
+    """A graph laid out for the rank loop; call :meth:`release` when done.
+
+    Normally the edges are partitioned by source. A source with more than
+    ``heavy_edges`` distinct out-edges (a first link shared by many pages, a
+    huge list page) would put all its edges into one task, so when any exists
+    its edges are spread over ``split`` buckets by target, and each round
+    sends that source's score to every bucket. The heavy-source table holds at
+    most ``|E| / heavy_edges`` rows, which bounds what is broadcast.
+    """
 
-    def __init__(self, graph: LinkGraph, partitions: int | None = None):
+    def __init__(
+        self,
+        graph: LinkGraph,
+        partitions: int | None = None,
+        heavy_edges: int = HEAVY_EDGES,
+        split: int = SPLIT,
+    ):
         keys = list(graph.keys)
         n = partitions or _partitions(graph.edges)
-        by_src = Window.partitionBy(*keys, "src")
         self.keys = keys
         self.partitions = n
+        self.split = split
         sources = graph.source if isinstance(graph.source, list) else [graph.source] if graph.source is not None else []
         for src in sources:
             src.persist(StorageLevel.MEMORY_AND_DISK)
-        self.edges = (
-            graph.edges.repartition(n, *keys, "src")
-            .withColumn("weight", F.col("mult") / F.sum("mult").over(by_src))
-            .select(*keys, "src", "dst", "weight")
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        degrees = graph.edges.groupBy(*keys, "src").agg(
+            F.sum("mult").alias("_outdeg"), F.count(F.lit(1)).alias("_targets")
         )
+        heavy = degrees.where(F.col("_targets") > heavy_edges).select(*keys, "src", F.lit(True).alias("_heavy"))
+        self.heavy = heavy.persist(StorageLevel.MEMORY_AND_DISK) if heavy.limit(1).count() > 0 else None
+        if self.heavy is None:
+            by_src = Window.partitionBy(*keys, "src")
+            self.edges = (
+                graph.edges.repartition(n, *keys, "src")
+                .withColumn("weight", F.col("mult") / F.sum("mult").over(by_src))
+                .select(*keys, "src", "dst", "weight")
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            )
+        else:
+            bucket = F.when(F.col("_heavy"), F.pmod(F.xxhash64("dst"), F.lit(split))).otherwise(0).cast("int")
+            spread = graph.edges.join(F.broadcast(self.heavy), [*keys, "src"], "left").withColumn("_b", bucket)
+            per_bucket = self._fan_out(degrees.select(*keys, "src", "_outdeg"))
+            self.edges = (
+                spread.join(per_bucket, [*keys, "src", "_b"])
+                .repartition(n, *keys, "src", "_b")
+                .select(*keys, "src", "_b", "dst", (F.col("mult") / F.col("_outdeg")).alias("weight"))
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            )
         # Sorted within partitions so each round's merge join with the inflow
         # sorts only the inflow, never the cached vertices.
         self.vertices = (
@@ -75,6 +111,12 @@ class PreparedGraph:
             for src in sources:
                 src.unpersist()
 
+    def _fan_out(self, by_source: DataFrame) -> DataFrame:
+        """Copy rows of heavy sources to every bucket; other sources keep bucket 0."""
+        flagged = by_source.join(F.broadcast(self.heavy), [*self.keys, "src"], "left")
+        buckets = F.when(F.col("_heavy"), F.sequence(F.lit(0), F.lit(self.split - 1))).otherwise(F.array(F.lit(0)))
+        return flagged.withColumn("_b", F.explode(buckets)).drop("_heavy")
+
     def seed(self, start: DataFrame | None = None) -> DataFrame:
         """Round-0 scores: ``start`` where it has a score, 1.0 elsewhere."""
         if start is None:
@@ -87,7 +129,11 @@ class PreparedGraph:
     def inflow(self, ranks: DataFrame) -> DataFrame:
         """Sum of shares each target receives from the scored sources."""
         scored = ranks.select(*self.keys, F.col("title").alias("src"), "score")
-        shares = self.edges.join(scored, [*self.keys, "src"]).select(
+        on = [*self.keys, "src"]
+        if self.heavy is not None:
+            scored = self._fan_out(scored)
+            on = [*on, "_b"]
+        shares = self.edges.join(scored, on).select(
             *self.keys, F.col("dst").alias("title"), (F.col("score") * F.col("weight")).alias("share")
         )
         return shares.groupBy(*self.keys, "title").agg(F.sum("share").alias("inflow"))
@@ -114,6 +160,8 @@ class PreparedGraph:
     def release(self) -> None:
         self.edges.unpersist()
         self.vertices.unpersist()
+        if self.heavy is not None:
+            self.heavy.unpersist()
 
 
 @contextmanager

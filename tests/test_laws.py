@@ -5,9 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import LinkGraph, latest_graph
-from linkrank.operators.rank import BASE, DAMPING, rank_graph, rank_history
-from linkrank.operators.snapshot import latest_revision
+from linkrank.operators.graph import LinkGraph, first_link_graph, latest_graph
+from linkrank.operators.rank import BASE, DAMPING, PreparedGraph, rank_graph, rank_history
+from linkrank.operators.snapshot import latest_revision, revision_as_of
 from linkrank.plans.state_jobs import state_graph
 from linkrank.sources.state import last_state_per_title, state_rows
 
@@ -61,3 +61,21 @@ def test_partition_count_changes_nothing(spark, revisions):
     assert a.keys() == b.keys()
     for t in a:
         assert b[t] == pytest.approx(a[t], rel=1e-12)
+
+
+def test_splitting_heavy_sources_changes_nothing(spark, revisions):
+    graph = first_link_graph(revision_as_of(revisions, "2015-01-01T00:00:00Z", ("main",)))
+    plain, split = PreparedGraph(graph), PreparedGraph(graph, heavy_edges=3, split=4)
+    assert plain.heavy is None and split.heavy is not None
+    try:
+        a, b = plain.seed(), split.seed()
+        for _ in range(3):
+            a, b = plain.step(a, True), split.step(b, True)
+        want = {r["title"]: r["score"] for r in a.collect()}
+        got = {r["title"]: r["score"] for r in b.collect()}
+    finally:
+        plain.release()
+        split.release()
+    assert want.keys() == got.keys()
+    for t in want:
+        assert got[t] == pytest.approx(want[t], rel=1e-12)
