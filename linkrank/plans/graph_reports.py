@@ -97,7 +97,9 @@ def red_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current pages no other current page links to."""
     snap = latest_revision(read_revisions(spark, tables_dir), ("article_id", "rev_id", "main"))
-    linked = distinct_edges(snap).select(F.col("dst").alias("title"))
+    # Deduplicated first: a hub linked from everywhere would otherwise send
+    # every one of its in-links to the task that joins its title.
+    linked = distinct_edges(snap).select(F.col("dst").alias("title")).distinct()
     return snap.join(linked, "title", "left_anti").select("title", "article_id", "rev_id")
 
 
