@@ -100,9 +100,9 @@ def profile_graphs(revisions: DataFrame, specs: list[tuple[int, str, str | None]
             [(g, cutoffs.index(c), p) for g, p, c in timed], "g int, c int, profile string"
         )
         for first_link in (False, True):
-            chosen = table.where((F.col("profile") == "as_of_first_link") == F.lit(first_link))
-            if not [1 for _, p, _ in timed if (p == "as_of_first_link") == first_link]:
+            if not any((p == "as_of_first_link") == first_link for _, p, _ in timed):
                 continue
+            chosen = table.where((F.col("profile") == "as_of_first_link") == F.lit(first_link))
             snap = by_cutoff.join(F.broadcast(chosen), "c").select("g", "title", "main")
             graph = first_link_graph(snap, ["g"]) if first_link else as_of_graph(snap, ["g"])
             parts.append(LinkGraph(graph.edges, graph.vertices, ["g"], by_cutoff))
