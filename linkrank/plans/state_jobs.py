@@ -13,7 +13,7 @@ from linkrank.operators.rank import rank_graph
 from linkrank.operators.snapshot import latest_revision
 from linkrank.plans.dump_jobs import merge_export
 from linkrank.sources.sinks import write_state
-from linkrank.sources.state import last_state_per_title, state_rows
+from linkrank.sources.state import last_state_per_title, state_lines_from_files, state_rows
 from linkrank.sources.tables import new_run_dir, read_table
 
 RESUME_ROUNDS = 5
@@ -25,10 +25,15 @@ def _state_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed ``(title, score, links)`` of every usable saved state line."""
+    """Typed ``(title, score, links)`` of every usable line of the stored state table."""
     return state_rows(_state_lines(spark, tables_dir))
 
 
+def scan_state_files_job(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Typed ``(title, score, links)`` of every usable line of a saved state folder."""
+    return state_rows(state_lines_from_files(spark, state_dir))
+
+
 def state_graph(state: DataFrame) -> LinkGraph:
     """The graph a saved state carries: each line's links, every occurrence an edge."""
     pages = state.select("title", F.col("links").alias("main"))
@@ -42,18 +47,35 @@ def _with_links(ranks: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _resume(spark: SparkSession, lines: DataFrame, order: tuple[str, ...], rounds: int, out: str) -> DataFrame:
+    lines = lines.persist()
+    try:
+        rows = state_rows(lines, keep=order)
+        state = last_state_per_title(rows, order)
+        skipped = lines.count() - rows.count()
+        ranks = rank_graph(state_graph(state), rounds, start=state.select("title", "score"))
+        write_state(_with_links(ranks, state.select("title", "links")), os.path.join(out, "state"))
+        spark.createDataFrame([(skipped,)], "skipped_lines bigint").write.json(os.path.join(out, "report"))
+        return ranks
+    finally:
+        lines.unpersist()
+
+
 def resume_ranks_job(
     spark: SparkSession, tables_dir: str, rounds: int = RESUME_ROUNDS, output_dir: str | None = None
 ) -> DataFrame:
-    """Continue a stopped run from its state for ``rounds`` more rounds; save the new state."""
-    rows = state_rows(_state_lines(spark, tables_dir), keep=("state_file", "line_no"))
-    state = last_state_per_title(rows)
-    skipped = _state_lines(spark, tables_dir).count() - rows.count()
-    ranks = rank_graph(state_graph(state), rounds, start=state.select("title", "score"))
+    """Continue a stopped run from the stored state table for ``rounds`` more rounds; save the new state."""
     out = output_dir or new_run_dir(spark, "resume_ranks")
-    write_state(_with_links(ranks, state.select("title", "links")), os.path.join(out, "state"))
-    spark.createDataFrame([(skipped,)], "skipped_lines bigint").write.json(os.path.join(out, "report"))
-    return ranks
+    return _resume(spark, _state_lines(spark, tables_dir), ("state_file", "line_no"), rounds, out)
+
+
+def resume_ranks_from_files_job(
+    spark: SparkSession, state_dir: str, rounds: int = RESUME_ROUNDS, output_dir: str | None = None
+) -> DataFrame:
+    """Continue a stopped run from its saved state folder (text, stray spaces accepted)."""
+    out = output_dir or new_run_dir(spark, "resume_ranks")
+    lines = state_lines_from_files(spark, state_dir)
+    return _resume(spark, lines, ("state_file", "block_start", "line_no"), rounds, out)
 
 
 def incremental_rank_update_job(
