@@ -104,13 +104,13 @@ def latest_graph(snapshot: DataFrame, keys: Sequence[str] = ()) -> LinkGraph:
 
 
 def as_of_graph(snapshot: DataFrame, keys: Sequence[str] = ()) -> LinkGraph:
-    """Graph of the documented point-in-time rule: distinct non-self links."""
+    """Graph of the ``as_of`` rule: distinct links other than the page itself."""
     edges = distinct_edges(snapshot, keys)
     return LinkGraph(edges, page_vertices(snapshot, edges, keys), list(keys), snapshot)
 
 
 def first_link_graph(snapshot: DataFrame, keys: Sequence[str] = ()) -> LinkGraph:
-    """Graph of the point-in-time rule as originally coded: first link as source."""
+    """Graph of the first-link rule: each page's first link is the source of its other links."""
     edges = first_link_edges(snapshot, keys)
     return LinkGraph(edges, edge_end_vertices(edges, keys), list(keys), snapshot)
 

@@ -143,7 +143,7 @@ class PreparedGraph:
 
         Without ``prune`` every vertex is kept (0.15 when it receives nothing).
         With ``prune`` only vertices receiving a share from a scored vertex are
-        scored; the others drop out, as the original point-in-time job did.
+        scored; the others drop out for good.
         ``prune`` may also name a boolean column of the vertices, so graphs
         with either rule are ranked in one loop.
         """

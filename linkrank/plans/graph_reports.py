@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linkrank.functions import article_links
 from linkrank.operators.graph import adjacency_lists, distinct_edges
 from linkrank.operators.snapshot import latest_revision
-from linkrank.plans.ranking import PUBLISHED_CUTOFF, current_snapshot, snapshot_as_of
+from linkrank.plans.ranking import DEFAULT_CUTOFF, current_snapshot, snapshot_as_of
 from linkrank.sources.tables import read_revisions
 
 
@@ -37,7 +37,7 @@ def link_edges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pair_counts(current_snapshot(read_revisions(spark, tables_dir)))
 
 
-def adjacency_lists_job(spark: SparkSession, tables_dir: str, cutoff: str = PUBLISHED_CUTOFF) -> DataFrame:
+def adjacency_lists_job(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Point-in-time adjacency: each page's sorted distinct non-self targets."""
     snap = snapshot_as_of(read_revisions(spark, tables_dir), cutoff)
     return adjacency_lists(distinct_edges(snap))

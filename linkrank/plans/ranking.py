@@ -39,8 +39,8 @@ from linkrank.sources.tables import new_run_dir, read_revisions
 
 PROFILES = ("latest", "as_of", "as_of_pruned", "as_of_first_link")
 PRUNED_PROFILES = ("as_of_pruned", "as_of_first_link")
-# The point-in-time moment of the published result lists.
-PUBLISHED_CUTOFF = "2007-12-03T12:12:12Z"
+# Default moment of the point-in-time jobs.
+DEFAULT_CUTOFF = "2007-12-03T12:12:12Z"
 LATEST_ROUNDS = 15
 AS_OF_ROUNDS = 10
 
@@ -138,7 +138,7 @@ def _point_in_time_job(
 def rank_as_of_job(
     spark: SparkSession,
     tables_dir: str,
-    cutoff: str = PUBLISHED_CUTOFF,
+    cutoff: str = DEFAULT_CUTOFF,
     rounds: int = AS_OF_ROUNDS,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -149,7 +149,7 @@ def rank_as_of_job(
 def rank_as_of_pruned_job(
     spark: SparkSession,
     tables_dir: str,
-    cutoff: str = PUBLISHED_CUTOFF,
+    cutoff: str = DEFAULT_CUTOFF,
     rounds: int = AS_OF_ROUNDS,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -160,7 +160,7 @@ def rank_as_of_pruned_job(
 def rank_as_of_first_link_job(
     spark: SparkSession,
     tables_dir: str,
-    cutoff: str = PUBLISHED_CUTOFF,
+    cutoff: str = DEFAULT_CUTOFF,
     rounds: int = AS_OF_ROUNDS,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -174,7 +174,7 @@ def top_ten_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranks.orderBy(F.desc(F.round("score", 9)), F.asc("title")).limit(10)
 
 
-def top_pages_job(spark: SparkSession, tables_dir: str, k: int = 19, cutoff: str = PUBLISHED_CUTOFF) -> DataFrame:
+def top_pages_job(spark: SparkSession, tables_dir: str, k: int = 19, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """The ``k`` best pages of the point-in-time ranking, numbered from 1."""
     ranks = rank_profile(read_revisions(spark, tables_dir), "as_of", AS_OF_ROUNDS, cutoff)
     return top_k(ranks, k).select(F.col("position").cast("int"), "title", "score")
@@ -211,8 +211,7 @@ def category_rank_job(spark: SparkSession, tables_dir: str, rounds: int = LATEST
 def top_pages_latest_job(spark: SparkSession, tables_dir: str, k: int = 18, rounds: int = LATEST_ROUNDS) -> DataFrame:
     """The ``k`` best pages of the current graph after ``rounds`` rounds, numbered from 1.
 
-    The companion of :func:`top_pages` for the id-based snapshot, as in the
-    published result list of the latest-revision job.
+    The companion of :func:`top_pages` for the id-based snapshot.
     """
     ranks = rank_profile(read_revisions(spark, tables_dir), "latest", rounds)
     return top_k(ranks, k).select(F.col("position").cast("int"), "title", "score")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions import article_links
 from linkrank.operators.snapshot import latest_revision, revision_as_of
-from linkrank.plans.ranking import PUBLISHED_CUTOFF
+from linkrank.plans.ranking import DEFAULT_CUTOFF
 from linkrank.sources.tables import read_revisions
 
 SNAPSHOT_COLUMNS = ("article_id", "rev_id", "ts", "main")
@@ -18,7 +18,7 @@ def latest_revision_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_revision(read_revisions(spark, tables_dir), SNAPSHOT_COLUMNS)
 
 
-def revision_as_of_job(spark: SparkSession, tables_dir: str, cutoff: str = PUBLISHED_CUTOFF) -> DataFrame:
+def revision_as_of_job(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Per title the latest revision strictly before ``cutoff``."""
     return revision_as_of(read_revisions(spark, tables_dir), cutoff, SNAPSHOT_COLUMNS)
 
