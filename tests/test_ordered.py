@@ -29,3 +29,16 @@ def test_number_in_order_equals_row_number(skewed):
     got = number_in_order(skewed, ["g"], ["k"], name="n", partitions=6)
     want = skewed.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("k")))
     assert _rows(got, ["g", "k", "n"]) == _rows(want, ["g", "k", "n"])
+
+
+def test_many_cutoffs_equal_one_at_a_time(spark, data_dir):
+    import os
+
+    from linkrank.operators.snapshot import revision_as_of, revision_as_of_many
+
+    revisions = spark.read.parquet(os.path.join(data_dir, "odd", "revisions.parquet"))
+    cutoffs = ["2019-01-01T00:00:00Z", "2003-01-01T00:00:00Z", "2011-06-30T12:00:00Z", "1999-01-01T00:00:00Z"]
+    together = revision_as_of_many(revisions, cutoffs, ("rev_id", "main"), key="g")
+    for i, cutoff in enumerate(cutoffs):
+        alone = revision_as_of(revisions, cutoff, ("rev_id", "main"))
+        assert _rows(together.where(F.col("g") == i), ["title", "rev_id"]) == _rows(alone, ["title", "rev_id"])
