@@ -1,10 +1,13 @@
-"""Skew-safe ordered operators against plain window functions, with one hot group."""
+"""Skew-safe ordered operators and multi-cutoff snapshots against their plain forms."""
+
+import os
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from linkrank.operators.ordered import number_in_order, previous_in_order
+from linkrank.operators.snapshot import revision_as_of, revision_as_of_many
 
 
 @pytest.fixture(scope="module")
@@ -32,10 +35,6 @@ def test_number_in_order_equals_row_number(skewed):
 
 
 def test_many_cutoffs_equal_one_at_a_time(spark, data_dir):
-    import os
-
-    from linkrank.operators.snapshot import revision_as_of, revision_as_of_many
-
     revisions = spark.read.parquet(os.path.join(data_dir, "odd", "revisions.parquet"))
     cutoffs = ["2019-01-01T00:00:00Z", "2003-01-01T00:00:00Z", "2011-06-30T12:00:00Z", "1999-01-01T00:00:00Z"]
     together = revision_as_of_many(revisions, cutoffs, ("rev_id", "main"), key="g")
