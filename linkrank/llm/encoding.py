@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 MAX_WORDS = 700_000  # distinct words a worker remembers, about 150 MB
 _LONG_WORD = 64  # longer pieces are encoded each time
-_PER_CALL = 500  # words joined into one string for the tokenizer
+_PER_STRING = 20  # new words that the tokenizer gets as one string; longer strings take more time a word
 _PER_ROUND = 1 << 20  # characters split into words at a time
 _SPACE_RUN = re.compile(r"\s \s|  ")  # here a cut at a space could change the ids
 
@@ -88,12 +88,14 @@ class TextEncoder:
         for p in new:
             plain_word = p and p[0] != " " and not p[0].isspace() and not p[-1].isspace()
             (joined if plain_word else alone).append(p)
-        for i in range(0, len(joined), _PER_CALL):
-            words = [" " + p for p in joined[i : i + _PER_CALL]]
-            ids = self._plain("".join(words))
+        if joined:
+            words = [" " + p for p in joined]
+            strings = ["".join(words[i : i + _PER_STRING]) for i in range(0, len(words), _PER_STRING)]
+            found = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
             word_ends = np.cumsum([len(w.encode()) for w in words])
             self._append(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right"))
-            for p in joined[i : i + _PER_CALL]:
+            for p in joined:
                 self._codes[p] = len(self._codes)
         for p in alone:
             ids = self._plain(p[1:] if p[:1] == " " else " " + p)
