@@ -134,7 +134,9 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     probing = lines.select(F.col("id").alias("b"), F.explode(_probes(max_edits)).alias("key"))
     met = posted.join(probing, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     one, other = (lines.select(F.col("id").alias(c), F.col("line").alias(f"line_{c}")) for c in ("a", "b"))
-    return met.join(one, "a").join(other, "b").where(within_edits(F.col("line_a"), F.col("line_b"), max_edits)).select("a", "b")
+    # An interpreted bit-parallel pass takes milliseconds for a line, so clear misses go first.
+    hopeful = met.join(one, "a").join(other, "b").where(F.levenshtein("line_a", "line_b", max_edits) >= 0)
+    return hopeful.where(within_edits(F.col("line_a"), F.col("line_b"), max_edits)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
