@@ -12,10 +12,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The only accepted shape: four-digit year, then two digits per field, a literal
-# T between date and time and a literal Z at the end.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-_TIME_RE = re.compile(TIME_PATTERN)
+# The only accepted shape: a four-digit year from 0001, then two digits per field, a
+# literal T between date and time and a literal Z at the very end. Seconds end at 59.
+_SHAPE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]Z"
+TIME_PATTERN = rf"^{_SHAPE}\z"
 
 
 def parse_export_time(c: Column | str) -> Column:
@@ -39,7 +39,7 @@ def parse_export_time(c: Column | str) -> Column:
 
 def parse_export_time_py(text: str) -> dt.datetime | None:
     """Driver-side twin of :func:`parse_export_time` for user-supplied cutoffs."""
-    if not isinstance(text, str) or not _TIME_RE.match(text):
+    if not isinstance(text, str) or not re.fullmatch(_SHAPE, text):
         return None
     try:
         return dt.datetime.strptime(text, "%Y-%m-%dT%H:%M:%SZ")
@@ -59,4 +59,4 @@ def cutoff_literal(cutoff: str | dt.datetime) -> Column:
         value = parse_export_time_py(cutoff)
         if value is None:
             raise ValueError(f"cutoff must look like 2007-12-03T12:12:12Z, got {cutoff!r}")
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return F.lit(value.isoformat(" ", "seconds")).cast("timestamp_ntz")

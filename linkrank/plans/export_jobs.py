@@ -49,7 +49,8 @@ def export_record() -> Column:
         F.col("article_id").cast("string"),
         F.col("rev_id").cast("string"),
         F.col("title"),
-        F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        # Wall-clock text; a date format would go through the session's time zone.
+        F.concat(F.replace(F.substring(F.col("ts").cast("string"), 1, 19), F.lit(" "), F.lit("T")), F.lit("Z")),
         F.col("username"),
         F.col("user_id"),
     )

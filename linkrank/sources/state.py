@@ -25,7 +25,7 @@ def parse_state_line(line: Column) -> Column:
     """
     tab = F.instr(line, "\t")
     title = F.substring_index(line, "\t", 1)
-    after = F.substring(line, tab + 1, F.lit(1 << 30))
+    after = F.substring(line, tab + 1, F.length(line))
     tokens = space_tokens(after)
     first = F.get(tokens, 0)
     score = first.try_cast("double")
@@ -47,7 +47,7 @@ def state_lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     ``(state_file, block_start, line_no)`` orders a file's lines: rows of a
     split keep file order, and splits are ordered by their start.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    raw = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
     return raw.select(
         F.col("_metadata.file_path").alias("state_file"),
         F.col("_metadata.file_block_start").alias("block_start"),
