@@ -4,11 +4,13 @@ All records here are made up for the test.
 """
 
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from linkrank.sources import dump
 from linkrank.plans.export_jobs import export_record, export_problem
 from linkrank.sources.dump import read_export_files, records_from_chunks, typed_revisions, validate_records
 
@@ -147,3 +149,37 @@ def test_records_cut_across_chunks_are_joined(spark):
     checked = validate_records(records_from_chunks(chunks))
     assert [r["valid"] for r in checked.collect()] == [True, True, True]
     assert sorted(r["rev_id"] for r in typed_revisions(checked).collect()) == [11, 12, 13]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_any_way_of_cutting_a_file_gives_the_same_records(spark, monkeypatch, line_end):
+    odd = "\n\nno record\n\n\n\n" + _record(l10="COMMENT über\rall") + "\n \n\n\n\n\n"
+    text = (odd + GOOD + "\n\n" + GOOD.replace(" 11 ", " 12 ") + "\n").replace("\n", line_end)
+    expected = [r.strip("\n") for r in re.split("\n{2,}", text.replace("\r", "")) if r.strip("\n")]
+    starts = [len(text[: text.index(t)].encode()) for t in ("no record",)]
+    for stretch in (1, 64, 1 << 20):
+        monkeypatch.setattr(dump, "STRETCH_BYTES", stretch)
+        rows, data = [], text
+        for size in (1, 7, 30, 1000):
+            at = 0
+            for i in range(0, len(data), size):
+                rows.append((f"by {size}", at, data[i : i + size]))
+                at += len(data[i : i + size].encode())
+        chunks = spark.createDataFrame(rows, "dump_file string, byte_offset bigint, value string")
+        found = records_from_chunks(chunks).orderBy("dump_file", "byte_offset", "piece").collect()
+        for size in (1, 7, 30, 1000):
+            mine = [r for r in found if r["dump_file"] == f"by {size}"]
+            assert [r["record"] for r in mine] == expected
+            assert mine[0]["byte_offset"] == starts[0]
+            assert all(text.encode()[r["byte_offset"] :].startswith(r["record"][:8].encode()) for r in mine)
+
+
+def test_text_files_are_cut_into_parts_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr(dump, "STRETCH_LINES", 5)
+    folder = tempfile.mkdtemp(prefix="export-")
+    text = "stray\r\n" + GOOD + "\n\n" + GOOD + "\n\n\n\n\n\n\n\n\n" + GOOD
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    found = read_export_files(spark, folder).orderBy("byte_offset").collect()
+    assert [r["record"] for r in found] == ["stray\n" + GOOD, GOOD, GOOD]
+    assert [r["byte_offset"] for r in found] == [0, len("stray\r\n" + GOOD) + 2, len(text) - len(GOOD)]
