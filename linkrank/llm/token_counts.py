@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.encoding import encoder_for
+from linkrank.operators.lineage import cut
 
 _GROUP = ["source", "lang", "tokenizer_version"]
 _ENTRY = "doc_id bigint, source string, lang string, tokenizer_version string, docs bigint, tokens bigint, attempt string"
@@ -75,7 +76,8 @@ def apply_changes(store: str, batch_id: str, changes: DataFrame) -> bool:
         return False
     attempt = uuid.uuid4().hex
     key = ["doc_id", "tokenizer_version"]
-    latest = (
+    # Read twice below, and counting tokens costs far more than writing the counts.
+    latest = cut(
         changes.where("doc_id is not null")
         .groupBy(*key)
         .agg(F.max(F.struct(F.col("n_tokens").cast("bigint").alias("n_tokens"), "source", "lang")).alias("new"))
