@@ -23,6 +23,7 @@ from linkrank.sources.tables import new_run_dir
 
 MAX_EDITS = 2
 MIN_CHARS = 20  # in shorter lines a segment says too little; only exact copies count
+LETTERS = "abcdefghijklmnopqrstuvwxyz ,."  # counted to tell apart lines that share a segment
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -128,14 +129,54 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return F.when(F.abs(n_rows - n_columns) > edits, False).otherwise(distance <= edits)
 
 
-def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """All pairs ``(a, b)`` of ids in ``lines(id, line)``, one row for each distinct line, within ``max_edits``."""
+def _letter_counts() -> Column:
+    """How often each of ``LETTERS`` stands in the line, modulo 4, in two bits each.
+
+    The codes 00, 01, 11 and 10 of neighbouring counts differ in one bit. An edit
+    removes and adds at most one letter, so it changes at most two bits.
+    """
+    bits = F.lit(0).cast("bigint")
+    for i, letter in enumerate(LETTERS):
+        count = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(letter), F.lit("")))
+        half = F.shiftright(count, 1)
+        code = half.bitwiseXOR(count).bitwiseAND(F.lit(1)) + half.bitwiseAND(F.lit(1)) * 2
+        bits = bits.bitwiseOR(F.shiftleft(code.cast("bigint"), 2 * i))
+    return bits
+
+
+def _meeting(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The ``lines`` that share a key with another line. No row multiplies, however many share it.
+
+    A line also probes what it posts. So of the lines that post a key, it is enough
+    to name one to each line that probes it.
+    """
     posted = lines.select(F.col("id").alias("a"), F.explode(_posts(max_edits)).alias("key"))
     probing = lines.select(F.col("id").alias("b"), F.explode(_probes(max_edits)).alias("key"))
-    met = posted.join(probing, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    one, other = (lines.select(F.col("id").alias(c), F.col("line").alias(f"line_{c}")) for c in ("a", "b"))
+    known = posted.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high"))
+    met = probing.join(known, "key").where("b <> low or b <> high")
+    return lines.join(met.select(F.explode(F.array("b", "low")).alias("id")), "id", "left_semi")
+
+
+def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """All pairs ``(a, b)`` of ids in ``lines(id, line)``, one row for each distinct line, within ``max_edits``.
+
+    Most lines share no segment with another and are left behind first. The join
+    of the others writes only pairs whose letters could be that close, so lines
+    with a common start or end but other words elsewhere cost a comparison of
+    counts and no row.
+    """
+    spark = lines.sparkSession
+    path = os.path.join(new_run_dir(spark, "near-lines"), "meeting")
+    _meeting(lines, max_edits).select("id", "line", _letter_counts().alias("letters")).write.parquet(path)
+    some = spark.read.schema("id bigint, line string, letters bigint").parquet(path)
+    posted = some.select(F.col("id").alias("a"), F.col("letters").alias("letters_a"), F.explode(_posts(max_edits)).alias("key"))
+    probing = some.select(F.col("id").alias("b"), F.col("letters").alias("letters_b"), F.explode(_probes(max_edits)).alias("probe"))
+    close = F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2 * max_edits
+    met = posted.join(probing, (F.col("key") == F.col("probe")) & (F.col("a") != F.col("b")) & close)
+    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    one, other = (some.select(F.col("id").alias(c), F.col("line").alias(f"line_{c}")) for c in ("a", "b"))
     # An interpreted bit-parallel pass takes milliseconds for a line, so clear misses go first.
-    hopeful = met.join(one, "a").join(other, "b").where(F.levenshtein("line_a", "line_b", max_edits) >= 0)
+    hopeful = pairs.join(one, "a").join(other, "b").where(F.levenshtein("line_a", "line_b", max_edits) >= 0)
     return hopeful.where(within_edits(F.col("line_a"), F.col("line_b"), max_edits)).select("a", "b")
 
 
