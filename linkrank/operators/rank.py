@@ -145,7 +145,8 @@ class PreparedGraph:
         With ``prune`` only vertices receiving a share from a scored vertex are
         scored; the others drop out for good.
         ``prune`` may also name a boolean column of the vertices, so graphs
-        with either rule are ranked in one loop.
+        with either rule are ranked in one loop. A column ``base`` of the
+        vertices replaces the base score of 0.15.
         """
         inflow = self.inflow(ranks)
         if prune is True:
@@ -153,8 +154,9 @@ class PreparedGraph:
         joined = self.vertices.join(inflow, [*self.keys, "title"], "left")
         if isinstance(prune, str):
             joined = joined.where(~F.col(prune) | F.col("inflow").isNotNull())
+        base = F.col("base") if "base" in self.vertices.columns else F.lit(BASE)
         return joined.select(
-            *self.keys, "title", (BASE + DAMPING * F.coalesce("inflow", F.lit(0.0))).alias("score")
+            *self.keys, "title", (base + DAMPING * F.coalesce("inflow", F.lit(0.0))).alias("score")
         )
 
     def release(self) -> None:

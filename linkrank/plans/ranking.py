@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions import article_links
 from linkrank.operators.graph import LinkGraph, as_of_graph, first_link_graph, latest_graph, union_graphs
-from linkrank.operators.rank import rank_graph, rank_graph_rounds, rank_history, rank_until_converged
+from linkrank.operators.rank import BASE, START_SCORE, rank_graph, rank_graph_rounds, rank_history, rank_until_converged
 from linkrank.operators.snapshot import cutoff_literal_key, latest_revision, revision_as_of, revision_as_of_many
 from linkrank.operators.topk import top_k
 from linkrank.sources.sinks import write_history, write_ranking, write_scores_tsv
@@ -215,3 +215,27 @@ def top_pages_latest_job(spark: SparkSession, tables_dir: str, k: int = 18, roun
     """
     ranks = rank_profile(read_revisions(spark, tables_dir), "latest", rounds)
     return top_k(ranks, k).select(F.col("position").cast("int"), "title", "score")
+
+
+def topic_rank_job(
+    spark: SparkSession, tables_dir: str, category: str | None = None, rounds: int = LATEST_ROUNDS
+) -> DataFrame:
+    """Current pages ranked from the viewpoint of one category: ``category, title, score``.
+
+    Only the category's pages start with a score and receive the base score, so
+    others score by how closely they are linked from them. By default the
+    category is the one with the most pages (ties: the first by name); without
+    any category there are no rows.
+    """
+    snap = latest_revision(read_revisions(spark, tables_dir), ("main", "category"))
+    members = snap.select("title", F.explode(F.array_distinct(article_links("category"))).alias("category"))
+    if category is None:
+        largest = members.groupBy("category").count().orderBy(F.desc("count"), "category").first()
+        if largest is None:
+            return spark.createDataFrame([], "category string, title string, score double")
+        category = largest["category"]
+    graph = latest_graph(snap)
+    topic = members.where(F.col("category") == category).select("title", F.lit(BASE).alias("base"))
+    graph.vertices = graph.vertices.join(topic, "title", "left").fillna(0.0, ["base"])
+    start = graph.vertices.select("title", F.when(F.col("base") > 0, START_SCORE).otherwise(0.0).alias("score"))
+    return rank_graph(graph, rounds, start=start).select(F.lit(category).alias("category"), "title", "score")

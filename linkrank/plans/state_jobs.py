@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions import article_links
@@ -12,9 +12,10 @@ from linkrank.operators.graph import LinkGraph, latest_graph, occurrence_edges,
 from linkrank.operators.rank import rank_graph
 from linkrank.operators.snapshot import latest_revision
 from linkrank.plans.dump_jobs import merge_export
+from linkrank.plans.ranking import LATEST_ROUNDS
 from linkrank.sources.sinks import write_state
 from linkrank.sources.state import last_state_per_title, state_lines_from_files, state_rows
-from linkrank.sources.tables import new_run_dir, read_table
+from linkrank.sources.tables import new_run_dir, read_revisions, read_table
 
 RESUME_ROUNDS = 5
 UPDATE_ROUNDS = 10
@@ -92,3 +93,29 @@ def incremental_rank_update_job(
     links = snapshot.select("title", article_links("main").alias("links"))
     write_state(_with_links(ranks, links), os.path.join(run, "state"))
     return ranks
+
+
+def savable() -> Column:
+    """Whether a state line can hold a vertex: fields end at a TAB, links at a space, lines at a line break."""
+    fits = (F.col("title") != "") & ~F.col("title").rlike(r"[\t\r\n]")
+    return fits & ~F.exists("links", lambda link: link.rlike(r"[ \t\r\n]"))
+
+
+def state_round_trip_job(
+    spark: SparkSession, tables_dir: str, rounds: int = LATEST_ROUNDS, output_dir: str | None = None
+) -> DataFrame:
+    """Rank the current graph, save its state as text and return ``title, score, links`` as read back.
+
+    Vertices that the format cannot hold are ranked but not saved; their titles
+    are written to ``left_out`` beside the ``state`` folder.
+    """
+    out = output_dir or new_run_dir(spark, "state_round_trip")
+    snapshot = latest_revision(read_revisions(spark, tables_dir), ("main",))
+    links = snapshot.select("title", article_links("main").alias("links"))
+    state = _with_links(rank_graph(latest_graph(snapshot), rounds), links).persist()
+    try:
+        write_state(state.where(savable()), os.path.join(out, "state"))
+        state.where(~savable()).select("title").write.parquet(os.path.join(out, "left_out"))
+    finally:
+        state.unpersist()
+    return scan_state_files_job(spark, os.path.join(out, "state"))

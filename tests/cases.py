@@ -61,5 +61,8 @@ ORACLE_CASES = {
     "rank_requests": (timeline.rank_requests_job, ["request_id", "position"]),
     "profile_comparison": (timeline.profile_comparison_job, ["title"]),
     "export_records": (export_jobs.export_records_job, ["rev_id"]),
+    "topic_rank": (ranking.topic_rank_job, ["title"]),
+    "state_round_trip": (state_jobs.state_round_trip_job, ["title"]),
+    "pages_without_history": (timeline.pages_without_history_job, ["year", "title"]),
     "rank_until_converged": (ranking.rank_until_converged_job, ["title"]),
 }
