@@ -1,8 +1,8 @@
 """From a document table to training tokens, in five stages.
 
 Each stage takes ``(spark, docs, tables_dir)``, works on all documents that the
-stage before kept and returns the kept ones with their columns unchanged. The
-last one returns a row for each document it encoded. ``run`` writes every
+stage before kept and returns the kept ones with their columns unchanged; mixing
+keeps all of them and adds their place in the mixture. The last one returns a row for each document it encoded. ``run`` writes every
 stage's result below the shared folder and reads it again for the next.
 """
 
@@ -35,13 +35,13 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Hold every source to its target weight; documents beyond it are left out."""
+    """Give every document its place in an order that keeps to the sources' target weights."""
     return mixing.mixture(docs, mixing.tempered_weights(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the token ids of all documents."""
-    return encoded_documents(docs)
+    """Write the token ids of all documents, in the order of the mixture if they have one."""
+    return encoded_documents(docs, mixing.SLOT if mixing.SLOT in docs.columns else None)
 
 
 STAGES = [

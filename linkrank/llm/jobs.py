@@ -17,11 +17,11 @@ ALLOWED = ("example.net/en/", "org/fr/")
 QUERY_EVERY = 50  # every fiftieth vector is looked up
 
 
-def encoded_documents(docs: DataFrame) -> DataFrame:
-    """Write all texts as token blocks and list the documents read back from them."""
+def encoded_documents(docs: DataFrame, order: str | None = None) -> DataFrame:
+    """Write all texts as token blocks, by ``order`` if given, and list the documents read back from them."""
     spark = docs.sparkSession
     path = os.path.join(new_run_dir(spark, "token-blocks"), "tokens")
-    token_blocks.write_token_blocks(docs, path, default_tokenizer_file())
+    token_blocks.write_token_blocks(docs, path, default_tokenizer_file(), order=order)
     return token_blocks.read_token_documents(spark, path)
 
 

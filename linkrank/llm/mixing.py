@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 
 PARTS = 1000
 BLOCK_CHARS = 65_536
+SLOT = "mix_slot"
 _CHUNK_BITS = 12  # a source's documents are numbered in 4096 chunks side by side
 
 
@@ -126,12 +127,13 @@ def schedule(docs: DataFrame, weights: DataFrame, block_chars: int = BLOCK_CHARS
 
 
 def mixture(docs: DataFrame, weights: DataFrame, block_chars: int = BLOCK_CHARS, parts: int = PARTS) -> DataFrame:
-    """The rows of ``docs`` that a run over as many slots as there are blocks takes.
+    """All rows of ``docs`` with their place in the mixture, ``mix_slot``.
 
-    No source then exceeds its weight by a block; one with too few documents
-    gives all it has. Columns stay as they are. Rows with a null ``doc_id`` stay.
+    Read by ascending ``mix_slot``, sources follow one another at their weights for
+    as long as they last; what large sources have beyond that comes at the end.
+    Rows that repeat a ``doc_id`` (or have none) within a source share their first
+    slot. Sources missing in ``weights`` have none.
     """
-    slots = schedule(docs, weights, block_chars, parts).select("doc_id", "n_chars", "slot")
-    budget = docs.agg(F.ceil(F.sum(F.coalesce(F.length("text"), F.lit(0))) / block_chars).alias("budget"))
-    late = slots.join(F.broadcast(budget), F.col("slot") >= F.col("budget")).select(F.col("doc_id").alias("late_id")).distinct()
-    return docs.join(late, docs["doc_id"] == late["late_id"], "left_anti")
+    slots = schedule(docs, weights, block_chars, parts).groupBy(F.col("doc_id").alias("m_id"), F.col("source").alias("m_source")).agg(F.min("slot").alias(SLOT))
+    same = docs["doc_id"].eqNullSafe(slots["m_id"]) & docs["source"].eqNullSafe(slots["m_source"])
+    return docs.join(slots, same, "left").drop("m_id", "m_source")

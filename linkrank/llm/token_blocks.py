@@ -1,7 +1,7 @@
 """Token ids of a corpus as compressed bit-plane or byte-plane blocks.
 
-The ids of all documents, in ascending ``doc_id`` order and each closed by an
-end id, form one long sequence. It is stored in a folder of three tables:
+The ids of all documents, in ascending ``doc_id`` order (or first by a column of
+the caller's choice) and each closed by an end id, form one long sequence. It is stored in a folder of three tables:
 
 * ``blocks``: fixed-size blocks of ids. A block's ids are transposed into
   planes (the lowest bits or bytes of all its ids, then the next ones, …) and
@@ -96,8 +96,12 @@ def write_token_blocks(
     block_ids: int = BLOCK_IDS,
     end_id: int = END_ID,
     shards: int | None = None,
+    order: str | None = None,
 ) -> None:
-    """Encode the ``text`` of ``docs`` and write the folder ``path``."""
+    """Encode the ``text`` of ``docs`` and write the folder ``path``.
+
+    With ``order``, documents follow that column, nulls last, and then ``doc_id``.
+    """
     spark = docs.sparkSession
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = [f.split(" ")[0] for f in _BLOCKS.split(", ")]
@@ -118,10 +122,12 @@ def write_token_blocks(
             yield pd.DataFrame([builder.finish()], columns=names)
 
     tie = F.xxhash64("text")  # spreads rows that repeat one doc_id
+    first = [order] if order else []
+    keys = [*(F.col(c).asc_nulls_last() for c in first), "doc_id", "tie"]
     (
-        docs.select("doc_id", "text", tie.alias("tie"))
-        .repartitionByRange(shards, "doc_id", "tie")
-        .sortWithinPartitions("doc_id", "tie", "text")
+        docs.select(*first, "doc_id", "text", tie.alias("tie"))
+        .repartitionByRange(shards, *keys)
+        .sortWithinPartitions(*keys, "text")
         .select(F.col("doc_id").cast("string").alias("doc_id"), "text")
         .mapInPandas(encode, _BLOCKS)
         .write.option("compression", "none")

@@ -4,7 +4,7 @@ import os
 
 import numpy as np
 
-from linkrank.llm.mixing import mixture, one_period, schedule, whole_parts
+from linkrank.llm.mixing import mixture, one_period, schedule, tempered_weights, whole_parts
 from linkrank.llm.neighbours import nearest
 from linkrank.llm.token_counts import apply_changes, token_totals
 from linkrank.llm.url_filter import judge_urls, rules_table
@@ -23,7 +23,7 @@ def test_no_source_strays_a_whole_block_from_its_share(spark):
         assert all(abs(taken[s] - t * n / 100) < 1 for s, n in shares.items())
 
 
-def test_schedule_keeps_every_document_and_mixture_cuts_the_surplus(spark):
+def test_schedule_keeps_every_document_and_mixture_puts_the_surplus_last(spark):
     rows = [(i, "x" * 50, "big", 0) for i in range(300)] + [(i, "x" * 50, None, 0) for i in range(300, 400)]
     rows += [(400, None, "big", 0), (401, "y" * 900, "big", 0), (5, "x" * 50, "big", 0)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, slot int")
@@ -31,13 +31,23 @@ def test_schedule_keeps_every_document_and_mixture_cuts_the_surplus(spark):
     slots = schedule(docs, even, block_chars=100, parts=10).collect()
     assert sorted(r["doc_id"] for r in slots) == sorted(r[0] for r in rows)
     assert all(r["release"] <= r["slot"] < r["deadline"] for r in slots)
-    kept = mixture(docs, even, block_chars=100, parts=10)
-    assert kept.columns == docs.columns
-    assert kept.where("source is null").count() == 100  # has too few, gives all
-    assert 180 <= kept.where("source = 'big'").count() <= 220
+    mixed = mixture(docs, even, block_chars=100, parts=10)
+    assert mixed.columns == [*docs.columns, "mix_slot"]
+    assert sorted(map(str, mixed.drop("mix_slot").collect())) == sorted(map(str, docs.collect()))
+    in_time = mixed.where("mix_slot < 100")  # both sources last that long
+    assert in_time.where("source is null").count() == 100
+    assert 4900 <= sum(len(r["text"] or "") for r in in_time.where("source = 'big'").collect()) < 6000
     assert mixture(docs.limit(0), even).count() == 0
 
 
+def test_small_sources_come_whole_and_early_in_a_mixture(spark):
+    rows = [(i, "x" * 50, f"small{i % 30}") for i in range(60)] + [(i, "x" * 50, "big") for i in range(60, 1060)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = mixture(docs, tempered_weights(docs), block_chars=1000, parts=100).collect()
+    assert sorted(r["doc_id"] for r in mixed) == list(range(1060))
+    assert all(r["mix_slot"] < 100 for r in mixed if r["source"] != "big")
+
+
 URLS = {
     1: (None, "", "", None), 2: ("nohost", "", "", None), 3: ("http://NET", "net", "", None), 4: ("http://a.NET/x?y", "a.net", "/x", "net/"),
     5: ("x://example.net/en/?q#", "example.net", "/en/", "example.net/en/"), 6: ("http://xnet/", "xnet", "/", None),

@@ -53,6 +53,13 @@ def test_documents_come_back_across_small_blocks(spark, tmp_path, tokenizer, uni
     assert [tuple(r) for r in found] == expected
 
 
+def test_documents_follow_a_given_order(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a", 7), (2, "b", None), (3, "c", 2), (4, "d", 7)], "doc_id bigint, text string, place int")
+    path = os.path.join(tmp_path, "tokens")
+    write_token_blocks(docs, path, default_tokenizer_file(), shards=2, order="place")
+    assert [r["doc_id"] for r in read_token_documents(spark, path).orderBy("start").collect()] == [3, 1, 4, 2]
+
+
 def test_no_documents(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     path = os.path.join(tmp_path, "tokens")
