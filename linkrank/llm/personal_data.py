@@ -10,13 +10,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Characters in an account number, by length, for the countries that issue them.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO FK GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNTS = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, codes in ACCOUNT_LENGTHS.items())
+
 # What each kind looks like; a match lies between its neighbours without overlap, leftmost first.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    # Only the country code is taken, so a number that fails its checksum hides none that starts inside it.
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{_ACCOUNTS})(?![A-Za-z0-9])))[A-Z]{{2}}",
 }
 BASE_KINDS = ("email", "ip", "card", "phone")
 # Words that, shortly before a span, make its kind more likely.
@@ -74,15 +84,21 @@ def _valid(kind: str, match: Column) -> Column:
 def _spans(text: Column, kind: str) -> Column:
     """Confirmed spans of one kind: its matches, placed by the lengths of what lies between them."""
     pattern = PATTERNS[kind]
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+    ahead = kind == "iban"  # the span is what the pattern looks ahead to, not only what it takes
+    matches = [F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias(name) for group, name in ((0, "taken"), (int(ahead), "match"))[not ahead :]]
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), *matches)
     start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,`end`:int>>)").alias("spans"))
 
     def place(state: Column, part: Column) -> Column:
         begin = state["at"] + F.length(part["gap"])
         end = begin + F.length(part["match"])
         span = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        found = F.when(part["match"].isNotNull() & _valid(kind, part["match"]), F.concat(state["spans"], span))
-        return F.struct(end.alias("at"), found.otherwise(state["spans"]).alias("spans"))
+        valid = part["match"].isNotNull() & _valid(kind, part["match"])
+        if ahead:
+            valid = valid & (begin >= F.coalesce(F.get(state["spans"], F.size(state["spans"]) - 1)["end"], F.lit(0)))
+        found = F.when(valid, F.concat(state["spans"], span))
+        at = begin + F.length(part["taken"]) if ahead else end
+        return F.struct(at.alias("at"), found.otherwise(state["spans"]).alias("spans"))
 
     return F.aggregate(parts, start, place, lambda state: state["spans"])
 

@@ -108,3 +108,21 @@ def test_account_numbers_need_their_checksum(spark, text, spans):
     row = personal_data(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
     assert row["spans"] == spans
     assert [s["score"] for s in row["scored"]] == ([1.0] if spans else [])
+
+
+ACCOUNTS = [
+    ("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", ["DE89 3704 0044 0532 0130 00"]),
+    ("DE89370400440532013000 12 May", ["DE89370400440532013000"]),
+    ("GB82 WEST 1234 5698 7654 32 7 FR14 2004 1010 0505 0001 3M02 606 A", ["GB82 WEST 1234 5698 7654 32", "FR14 2004 1010 0505 0001 3M02 606"]),
+    ("AT12 3456 DE89 3704 0044 0532 0130 00 EUR", ["DE89 3704 0044 0532 0130 00"]),  # the first one is none
+    ("NO93 8601 1117 947 NOK", ["NO93 8601 1117 947"]),
+    ("DE89 3704 0044 0532 0130 00X", []),
+]
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    """The numbers are published examples, the lines around them made up."""
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(ACCOUNTS)], "doc_id bigint, text string")
+    for r in personal_data(docs).collect():
+        text, expected = ACCOUNTS[r["doc_id"]]
+        assert [text[s["start"] : s["end"]] for s in r["scored"] if s["kind"] == "iban"] == expected
