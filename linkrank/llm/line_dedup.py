@@ -7,6 +7,11 @@ line also probes the substrings where a segment of an equally long or slightly
 shorter line could have moved to. Pairs that meet are verified with a
 bit-parallel edit distance that follows only the band around the diagonal.
 
+In a longer line, whole words may differ: one for every ``WORDS_PER_EDIT``. Cut
+into runs of a few words, one of two such lines keeps at least one run that also
+stands in the other, at nearly the same place. Those that share one are verified
+by their edit distance in words.
+
 Distinct lines are compared, so a line that stands in every document counts
 once. Everything is built from Spark's own expressions.
 """
@@ -22,7 +27,10 @@ from linkrank.llm.components import connected_components
 from linkrank.sources.tables import new_run_dir
 
 MAX_EDITS = 2
-MIN_CHARS = 20  # in shorter lines a segment says too little; only exact copies count
+MIN_CHARS = 20  # in lines down to half this length one edit counts; below, only exact copies do
+WORDS_PER_EDIT = 10
+# Words in a run, for lines of so many words. Two near lines always lie in one of the ranges together.
+RUNS = ((5, WORDS_PER_EDIT, 31), (7, 30, None))
 LETTERS = "abcdefghijklmnopqrstuvwxyz ,."  # counted to tell apart lines that share a segment
 
 
@@ -180,12 +188,55 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     return hopeful.where(within_edits(F.col("line_a"), F.col("line_b"), max_edits)).select("a", "b")
 
 
+def _word_runs(lines: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """``(key, at)`` and ``columns`` for each line's runs end to end, and for its runs from every word on."""
+    posts, probes = [], []
+    for size, least, most in RUNS:
+        fits = F.col("n").between(least, most) if most else F.col("n") >= least
+        keys = F.expr(f"transform(sequence(1, greatest(1, n - {size - 1})), i -> struct(xxhash64({size}, slice(words, i, {size})) as key, i as at))")
+        found = lines.where(fits).select(*columns, keys.alias("runs"))
+        posts.append(found.select(*columns, F.explode(F.expr(f"filter(runs, r -> r.at % {size} = 1)")).alias("x")))
+        probes.append(found.select(*columns, F.explode("runs").alias("x")))
+    return tuple(a.union(b).select("x.*", *columns) for a, b in (posts, probes))
+
+
+def near_worded_lines(lines: DataFrame) -> DataFrame:
+    """All pairs ``(a, b)`` of ids in ``lines(id, line)`` that differ in few words.
+
+    At most one word for every ``WORDS_PER_EDIT`` of the shorter line may be
+    inserted, deleted or replaced. The distance is taken over 20 bits of each
+    word's hash, so about one changed word in a million passes for unchanged.
+    """
+    spark = lines.sparkSession
+    path = os.path.join(new_run_dir(spark, "near-worded-lines"), "meeting")
+    words = F.transform(F.split("line", r"\s+"), lambda w: F.xxhash64(w))
+    worded = lines.select("id", words.alias("words")).withColumn("n", F.size("words")).where(F.col("n") >= WORDS_PER_EDIT)
+    posted, probing = _word_runs(worded, "id")
+    known = posted.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    met = probing.join(known, "key").where("id <> low or id <> high").select(F.explode(F.array("id", "low")).alias("id"))
+    # Whether a word's bucket, of 256, holds an odd number of words: an edit changes at most two of these bits.
+    odd = [F.expr(f"aggregate(words, 0L, (s, w) -> s ^ if((w >> 6 & 3) = {i}, shiftleft(1L, int(w & 63)), 0L))").alias(f"odd{i}") for i in range(4)]
+    letters = F.expr("decode(unhex(array_join(transform(words, w -> lpad(hex(65536 + (w >> 8 & 1048575)), 8, '0')), '')), 'UTF-32')")
+    worded.join(met, "id", "left_semi").select("id", "n", "words", letters.alias("letters"), *odd).write.parquet(path)
+    some = spark.read.parquet(path)
+    columns = ["id", "n", *(f"odd{i}" for i in range(4))]
+    a, b = (runs.alias(name) for runs, name in zip(_word_runs(some, *columns), "ab"))
+    differing = " + ".join(f"bit_count(a.odd{i} ^ b.odd{i})" for i in range(4))
+    edits = f"least(a.n, b.n) div {WORDS_PER_EDIT}"
+    close = F.expr(f"a.key = b.key and a.id <> b.id and abs(a.n - b.n) <= {edits} and abs(a.at - b.at) <= {edits} and {differing} <= 2 * ({edits})")
+    pairs = a.join(b, close).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+    one, other = (some.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("letters").alias(f"letters_{c}")) for c in ("a", "b"))
+    near = F.expr(f"levenshtein(letters_a, letters_b, int(least(n_a, n_b) div {WORDS_PER_EDIT})) >= 0")
+    return pairs.join(one, "a").join(other, "b").where(near).select("a", "b")
+
+
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """For every document, which of its lines repeat an earlier one.
 
-    Lines are trimmed and blank lines ignored. Equal lines, and lines of at least
-    ``min_chars`` characters within ``max_edits`` edits of each other, belong to
-    one class, also over several steps. All but a class's first line (by
+    Lines are trimmed and blank lines ignored. Equal lines, lines of at least
+    ``min_chars`` characters within ``max_edits`` edits of each other, lines of at
+    least half that length within one edit, and lines that differ in at most one
+    of ten words belong to one class, also over several steps. All but a class's first line (by
     ``doc_id``, then by line number) are repeats. Returns ``doc_id, n_lines,
     n_links`` (links of its lines to other texts) and ``repeats``, the line
     numbers from 0 in order. Rows with the same ``doc_id`` count as one document.
@@ -196,7 +247,10 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     found.where("line is not null").groupBy("id", "line").agg(F.min("doc_id").alias("first_doc")).write.parquet(path)
     lines = spark.read.parquet(path)
     pairs_path = os.path.join(os.path.dirname(path), "pairs")
-    near_lines(lines.where(F.length("line") >= min_chars).select("id", "line"), max_edits).write.parquet(pairs_path)
+    texts, length = lines.select("id", "line"), F.length("line")
+    near = near_lines(texts.where(length >= min_chars), max_edits)
+    near_short = near_lines(texts.where(length.between(min_chars // 2, min_chars)), min(max_edits, 1))
+    near.union(near_short).union(near_worded_lines(texts)).distinct().write.parquet(pairs_path)
     pairs = spark.read.schema("a bigint, b bigint").parquet(pairs_path)
     links = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
     classes = connected_components(pairs).withColumnRenamed("node", "id")

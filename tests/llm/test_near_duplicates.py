@@ -6,7 +6,7 @@ import re
 import xxhash
 
 from linkrank.llm.components import connected_components
-from linkrank.llm.line_dedup import near_lines, repeated_lines, within_edits
+from linkrank.llm.line_dedup import near_lines, near_worded_lines, repeated_lines, within_edits
 from linkrank.llm.simhash import close_fingerprints, keep_one_of_each, simhash_duplicates
 from pyspark.sql import functions as F
 
@@ -122,3 +122,34 @@ def test_repeated_lines_of_documents(spark):
     found = {r["doc_id"]: (r["n_lines"], r["repeats"]) for r in repeated_lines(docs).collect()}
     assert found == {1: (3, []), 2: (3, [0, 1, 2]), 3: (0, []), 4: (0, []), 5: (3, [0, 2])}
     assert repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_with_few_changed_words_are_linked(spark):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(60)]
+    lines = []
+    for n in [*range(8, 45), 70, 95, 120] * 2:
+        line = rng.choices(words, k=n)
+        lines.append(line)
+        for edits in (n // 10, n // 10 + 1):
+            other = list(line)
+            for _ in range(edits):
+                at = rng.randrange(len(other))
+                other[at : at + rng.randint(0, 1)] = rng.choice([[], ["new"], ["other"]])
+            lines.append(other)
+    lines = [list(x) for x in sorted(set(map(tuple, lines)))]
+    found = {(r["a"], r["b"]) for r in near_worded_lines(spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "id bigint, line string")).collect()}
+    near = {
+        (i, j)
+        for i, a in enumerate(lines)
+        for j, b in enumerate(lines[i + 1 :], i + 1)
+        if abs(len(a) - len(b)) <= min(len(a), len(b)) // 10 and distance(a, b) <= min(len(a), len(b)) // 10
+    }
+    assert len(near) > 60
+    assert found == near
+
+
+def test_a_replaced_word_and_a_short_line_with_a_typo_repeat(spark):
+    long = " ".join(f"word{i}" for i in range(35))
+    docs = spark.createDataFrame([(1, f"{long}\nPrivacy policy"), (2, f"{long.replace('word20', 'something')}\nPrivacy polcy")], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["repeats"] for r in repeated_lines(docs).collect()} == {1: [], 2: [0, 1]}
