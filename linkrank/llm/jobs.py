@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import mixing, neighbours, personal_data, simhash, spaced_seeds, token_blocks, toxicity, url_filter
+from linkrank.llm import mixing, neighbours, personal_data, simhash, spaced_seeds, token_blocks, toxicity, url_filter, vector_codes
 from linkrank.llm.encoding import default_tokenizer_file
 from linkrank.llm.line_dedup import repeated_lines
+from linkrank.llm.source_divergence import DIVERGENCE_SQL, source_divergence
+from linkrank.operators.lineage import cut
 from linkrank.sources.tables import new_run_dir, read_table
 
 BLOCKED = ("net/", "example.com/de/")
@@ -74,3 +77,19 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The personal data in every document."""
     return personal_data.personal_data(read_table(spark, tables_dir, "documents"))
+
+
+def vector_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's code and error, the error of all vectors with its label, and a digest of the codebooks."""
+    coded = vector_codes.encode_vectors(read_table(spark, tables_dir, "embeddings"), keep=("vec_id", "label"))
+    codes = cut(coded.codes)
+    totals = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, coded.codebooks.ravel())).encode()).hexdigest()
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def source_divergence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the sources of each language differ, and the terms each source favours."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
