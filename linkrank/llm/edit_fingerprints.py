@@ -173,7 +173,7 @@ def near_copies(docs: DataFrame, max_edits: int = 20, max_share: float = 0.03, b
     verified on the whole texts.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("digest"))
+    rows = docs.select("doc_id", text.alias("text"), F.md5(text).alias("digest"))
     texts = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("text").alias("text"))
     marked = cut(with_fingerprints(texts, {"fingerprint": "text"}))
     posts = marked.select("digest", F.length("text").alias("size"), F.explode(_bands(bands, band_bits)).alias("band"))
