@@ -103,12 +103,16 @@ def _sample(texts: Sequence[np.ndarray]) -> np.ndarray:
     return found
 
 
-def fingerprints(texts: Sequence[str | None]) -> np.ndarray:
-    """One row of ``SLOTS`` bits (0 or 1) for each text; a null or empty one has zeros. Equal texts are walked once."""
+def fingerprints(texts: Sequence[str | None], walk: int = 0) -> np.ndarray:
+    """One row of ``SLOTS`` bits (0 or 1) for each text; a null or empty one has zeros. Equal texts are walked once.
+
+    ``walk`` (0 to 255) picks the random rule; only fingerprints of one rule can be compared.
+    """
+    swap = np.uint8(walk * 157 % 256)  # characters trade places in the random tables
     which, different = pd.factorize(np.array([t or "" for t in texts], object))
     found, block, size = [], [], 0
     for text in different:
-        block.append(_characters(text))
+        block.append(_characters(text) ^ swap)
         size += len(text)
         if size >= _CHARS_AT_ONCE:
             found.append(_sample(block))
@@ -116,7 +120,7 @@ def fingerprints(texts: Sequence[str | None]) -> np.ndarray:
     return np.concatenate([*found, _sample(block)])[which]
 
 
-def with_fingerprints(texts: DataFrame, columns: dict[str, str]) -> DataFrame:
+def with_fingerprints(texts: DataFrame, columns: dict[str, str], walk: int = 0) -> DataFrame:
     """``texts`` with a fingerprint (``WORDS`` longs) for each of ``columns``, given as new name: text column.
 
     All other columns and every row stay. Rows keep their partition and order.
@@ -127,7 +131,7 @@ def with_fingerprints(texts: DataFrame, columns: dict[str, str]) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
                 part = batch.slice(start, _ROWS_AT_ONCE)
-                bits = fingerprints([t for c in columns.values() for t in part.column(c).to_pylist()])
+                bits = fingerprints([t for c in columns.values() for t in part.column(c).to_pylist()], walk)
                 words = np.packbits(bits, axis=1).view(">i8").astype(np.int64).reshape(len(columns), -1)
                 added = [pa.FixedSizeListArray.from_arrays(pa.array(w), WORDS).cast(pa.list_(pa.int64())) for w in words]
                 yield pa.RecordBatch.from_arrays([*part.columns, *added], [f.name for f in fields])
@@ -146,19 +150,17 @@ def likeness(a: str, b: str) -> Column:
     return F.greatest(F.lit(0.0), 1 - 2 * differing / SLOTS)
 
 
-def _bands(bands: int, bits: int) -> Column:
+def _bands(fingerprint: str, bands: int, bits: int) -> Column:
     """For each band, a hash of its number and of ``bits`` sampled bits."""
     draw = np.random.RandomState(_SEED + 1)
-    keys = []
-    for band in range(bands):
-        chosen = np.zeros(SLOTS, np.uint8)
-        chosen[draw.choice(SLOTS, bits, replace=False)] = 1
-        masks = np.packbits(chosen).view(">i8").tolist()
-        keys.append(F.xxhash64(F.lit(band), *[F.get("fingerprint", F.lit(i)).bitwiseAND(F.lit(m)) for i, m in enumerate(masks)]))
-    return F.array(*keys)
+    chosen = np.zeros((bands, SLOTS), np.uint8)
+    for band in chosen:
+        band[draw.choice(SLOTS, bits, replace=False)] = 1
+    masks = F.lit(np.packbits(chosen, axis=1).view(">i8").tolist())
+    return F.transform(masks, lambda mask, band: F.xxhash64(F.lit(fingerprint), band, F.zip_with(fingerprint, mask, lambda w, m: w.bitwiseAND(m))))
 
 
-def near_copies(docs: DataFrame, max_edits: int = 20, max_share: float = 0.03, bands: int = 64, band_bits: int = 32) -> DataFrame:
+def near_copies(docs: DataFrame, max_edits: int = 20, max_share: float = 0.03, walks: int = 4, bands: int = 16, band_bits: int = 32) -> DataFrame:
     """Every row's ``doc_id``, ``group_id`` and ``links``: which texts are a few edits apart.
 
     ``links`` counts the other texts found within ``max_edits`` insertions,
@@ -168,15 +170,21 @@ def near_copies(docs: DataFrame, max_edits: int = 20, max_share: float = 0.03, b
     counts as empty, and rows with equal text share their group and links. Each
     different text is compared once, so exact copies cost nothing; texts that share a
     band and differ are compared pair by pair. A pair is found when the edits
-    leave one of ``bands`` samples of ``band_bits`` bits untouched, which is a matter of
-    chance: more bands or fewer bits find more and cost more. Every pair found is
-    verified on the whole texts.
+    leave one of ``bands`` samples of ``band_bits`` bits untouched in one of ``walks``
+    fingerprints. That is a matter of chance, as two walks now and then take long to
+    meet again: more walks or bands, or fewer bits, find more and cost more. Every
+    pair found is verified on the whole texts.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.md5(text).alias("digest"))
     texts = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("text").alias("text"))
-    marked = cut(with_fingerprints(texts, {"fingerprint": "text"}))
-    posts = marked.select("digest", F.length("text").alias("size"), F.explode(_bands(bands, band_bits)).alias("band"))
+    names = [f"walk{i}" for i in range(walks)]
+    marked = texts
+    for i, name in enumerate(names):
+        marked = with_fingerprints(marked, {name: "text"}, i)
+    marked = cut(marked)
+    keys = F.concat(*[_bands(name, bands, band_bits) for name in names])
+    posts = marked.select("digest", F.length("text").alias("size"), F.explode(keys).alias("band"))
     a, b = (posts.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("digest", "size")]) for side in "ab")
     close = (F.col("digest_a") < F.col("digest_b")) & (F.abs(F.col("size_a") - F.col("size_b")) <= max_edits)
     edits = F.levenshtein("text_a", "text_b", max_edits)  # -1 beyond the limit

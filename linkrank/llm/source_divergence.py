@@ -30,7 +30,7 @@ UNIT = 1_000_000_000  # rates are per so many terms
 ALLOWANCE = 5  # added to each count
 DIVERGENCE_SQL = (Path(__file__).parent / "source_divergence.sql").read_text()
 _BYTES_AT_ONCE = 1 << 23
-_CELLS_AT_ONCE = 1 << 22  # terms x sources compared in one task
+_CELLS_AT_ONCE = 1 << 16  # terms x sources compared in one task, at least
 _COUNTS = "lang string, source string, term string, n bigint, docs bigint"
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32  # A to Z
@@ -190,8 +190,8 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top: int = 50) -> Dat
         .withColumn("sources", F.count(F.lit(1)).over(same_lang))
         .drop("ones")
     )
-    cells = groups.agg(F.max(F.col("terms") * F.col("sources"))).first()[0] or 0
-    deals = cells // _CELLS_AT_ONCE + 1
+    cells, sources = groups.agg(F.max(F.col("terms") * F.col("sources")), F.max("sources")).first()
+    deals = (cells or 0) // max(_CELLS_AT_ONCE, 16 * (sources or 0) ** 2) + 1  # a task returns a row for each pair of sources
     dealt = kept.select("lang", F.pmod(F.xxhash64("term"), F.lit(deals)).alias("deal"), "source", "term", "n")
     asked = groups.select("lang", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(deals - 1).cast("bigint"))).alias("deal"), "source", "total", "terms")
     pairs = (
