@@ -183,3 +183,16 @@ def test_text_files_are_cut_into_parts_of_any_size(spark, monkeypatch):
     found = read_export_files(spark, folder).orderBy("byte_offset").collect()
     assert [r["record"] for r in found] == ["stray\n" + GOOD, GOOD, GOOD]
     assert [r["byte_offset"] for r in found] == [0, len("stray\r\n" + GOOD) + 2, len(text) - len(GOOD)]
+
+
+def test_files_of_one_name_in_different_folders_stay_apart(spark):
+    folder = tempfile.mkdtemp(prefix="export of-")  # a space, as folder names may hold one
+    for day in ("day=1", "day=2", os.path.join("day=2", "late")):
+        os.makedirs(os.path.join(folder, day))
+        with open(os.path.join(folder, day, "export.txt"), "w", encoding="utf-8") as f:
+            f.writelines(GOOD.replace(" 11 ", f" {i} ") + "\n\n" for i in range(20))
+            f.write("REVISION cut")
+    checked = validate_records(read_export_files(spark, folder)).groupBy("dump_file", "valid").count().collect()
+    found = {(r["dump_file"], r["valid"]): r["count"] for r in checked}
+    names = ["day=1/export.txt", "day=2/export.txt", "day=2/late/export.txt"]
+    assert found == {(name, valid): 20 if valid else 1 for name in names for valid in (True, False)}
