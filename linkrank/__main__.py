@@ -1,8 +1,9 @@
-"""Command line: ``python -m linkrank JOB TABLES_DIR [--rounds N] [--cutoff T] [--show K]``.
+"""Command line: ``python -m linkrank JOB TABLES_DIR [--rounds N] [--cutoff T] [--output DIR] [--show K]``.
 
-Runs one job on a warehouse folder with the active Spark configuration
-(``spark-submit`` settings apply) and prints its first rows. Jobs that write
-text or tables put them below ``spark.checkpoint.dir``, which must be set.
+Runs one job on a warehouse folder (jobs named ``*_from_files``: an export folder) with the
+active Spark configuration (``spark-submit`` settings apply) and prints its first rows. Jobs
+that write text or tables put them into the output folder, or else into a new folder below
+``spark.checkpoint.dir``, which must be set.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from linkrank.plans import approx_jobs, dump_jobs, export_jobs, graph_reports, history_reports, ranking, snapshots
-from linkrank.plans import state_jobs, timeline
+from linkrank.plans import approx_jobs, dump_jobs, export_jobs, graph_reports, history_reports, link_periods, ranking
+from linkrank.plans import saved_runs, snapshots, state_jobs, timeline
 
-MODULES = [ranking, timeline, snapshots, graph_reports, history_reports, dump_jobs, export_jobs, state_jobs, approx_jobs]
+MODULES = [ranking, timeline, snapshots, graph_reports, history_reports, dump_jobs, export_jobs, state_jobs, approx_jobs, link_periods, saved_runs]
 
 
 def available_jobs() -> dict[str, object]:
@@ -35,16 +36,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", help="folder holding revisions.parquet and the other tables")
     parser.add_argument("--rounds", type=int, help="rounds to run, for jobs that take them")
     parser.add_argument("--cutoff", help="moment as yyyy-MM-ddTHH:mm:ssZ, for point-in-time jobs")
+    parser.add_argument("--output", dest="output_dir", help="folder to write into, for jobs that write")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
     fn = jobs[args.job]
     params = inspect.signature(fn).parameters
     extra = {}
-    for option in ("rounds", "cutoff"):
+    for option in ("rounds", "cutoff", "output_dir"):
         value = getattr(args, option)
         if value is not None:
             if option not in params:
-                parser.error(f"{args.job} takes no --{option}")
+                parser.error(f"{args.job} takes no --{option.removesuffix('_dir')}")
             extra[option] = value
     spark = SparkSession.builder.appName(f"linkrank {args.job}").getOrCreate()
     fn(spark, args.tables_dir, **extra).show(args.show, truncate=False)

@@ -8,8 +8,9 @@ one target (partial aggregation absorbs the latter).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from linkrank.functions import article_links
 from linkrank.operators.graph import adjacency_lists, distinct_edges
@@ -138,3 +139,38 @@ def template_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_page.groupBy("template").agg(
         F.count(F.lit(1)).alias("pages"), F.sum("n").cast("bigint").alias("uses")
     )
+
+
+def related_pages_job(
+    spark: SparkSession, tables_dir: str, top: int = 10, pages_at_once: int = 512
+) -> DataFrame:
+    """For every linked page, the ``top`` pages most often linked together with it by the current pages.
+
+    ``similarity`` is the share of pages linking to either that link to both. A
+    page's links are paired block by block, ``pages_at_once`` with as many others, so a long
+    list is spread over tasks; each pair is counted once, for both of its pages.
+    """
+    edges = distinct_edges(latest_revision(read_revisions(spark, tables_dir), ("main",))).select("src", "dst")
+    linkers = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("linkers"))
+    members = edges.join(linkers, "dst").groupBy("src").agg(F.sort_array(F.collect_list(F.struct("dst", "linkers"))).alias("links"))
+    blocks = F.ceil(F.size("links") / pages_at_once).cast("int")
+    block = F.sequence(F.lit(0), blocks - 1)
+    some = members.where(F.size("links") > 1).select("links", F.explode(block).alias("i"), blocks.alias("n"))
+    both = some.select("links", "i", F.explode(F.sequence("i", F.col("n") - 1)).alias("j"))
+
+    def part(number: str) -> Column:
+        return F.slice("links", F.col(number) * pages_at_once + 1, F.lit(pages_at_once))
+
+    pairs = (
+        both.select(part("i").alias("one"), part("j").alias("other"))
+        .select(F.explode("one").alias("a"), "other")
+        .select("a", F.explode(F.filter("other", lambda b: b["dst"] > F.col("a.dst"))).alias("b"))
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("together"))
+        .withColumn("similarity", F.col("together") / (F.col("a.linkers") + F.col("b.linkers") - F.col("together")))
+    )
+    sides = F.explode(F.array(*[F.struct(F.col(f"{x}.dst").alias("title"), F.col(f"{y}.dst").alias("related")) for x, y in ("ab", "ba")]))
+    best = Window.partitionBy("title").orderBy(F.desc("similarity"), "related")
+    ranked = pairs.select(sides.alias("side"), "together", "similarity").select("side.*", "together", "similarity")
+    ranked = ranked.withColumn("position", F.row_number().over(best)).where(F.col("position") <= top)
+    return ranked.select("title", "position", "related", "together", "similarity")

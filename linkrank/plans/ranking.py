@@ -239,3 +239,33 @@ def topic_rank_job(
     graph.vertices = graph.vertices.join(topic, "title", "left").fillna(0.0, ["base"])
     start = graph.vertices.select("title", F.when(F.col("base") > 0, START_SCORE).otherwise(0.0).alias("score"))
     return rank_graph(graph, rounds, start=start).select(F.lit(category).alias("category"), "title", "score")
+
+
+def article_graph(revisions: DataFrame) -> tuple[LinkGraph, DataFrame]:
+    """The current link graph with articles as vertices, and ``(vertex, article_id, title)`` to name them.
+
+    A title belongs to the article of its highest revision id, so links to a moved
+    page's old titles lead to the page. Titles that no article ever had are
+    vertices of their own. Vertices are named ``article <id>`` or ``title <title>``.
+    """
+    owners = latest_revision(revisions, ("article_id",)).select(F.col("title").alias("link"), "article_id")
+    articles = revisions.groupBy("article_id").agg(F.max(F.struct("rev_id", "title", "main")).alias("now")).select("article_id", "now.title", "now.main")
+    article = F.concat(F.lit("article "), F.col("article_id").cast("string"))
+    # Each article's repeats are counted before the join, which meets popular titles once an article.
+    links = articles.select(article.alias("src"), F.explode(article_links("main")).alias("link")).groupBy("src", "link").agg(F.count(F.lit(1)).alias("mult"))
+    target = F.when(F.col("article_id").isNotNull(), article).otherwise(F.concat(F.lit("title "), F.col("link")))
+    resolved = links.join(owners, "link", "left").select("src", target.alias("dst"), "mult", F.when(F.col("article_id").isNull(), F.col("link")).alias("unowned"))
+    edges = resolved.groupBy("src", "dst").agg(F.sum("mult").alias("mult"))
+    names = articles.select(article.alias("vertex"), "article_id", "title").unionByName(
+        resolved.where(F.col("unowned").isNotNull())
+        .select(F.col("dst").alias("vertex"), F.lit(None).cast("bigint").alias("article_id"), F.col("unowned").alias("title"))
+        .distinct()
+    )
+    return LinkGraph(edges, names.select(F.col("vertex").alias("title"))), names
+
+
+def rank_by_article_job(spark: SparkSession, tables_dir: str, rounds: int = LATEST_ROUNDS) -> DataFrame:
+    """Current articles ranked as one vertex each, whatever titles they had: ``article_id, title, score``."""
+    graph, names = article_graph(read_revisions(spark, tables_dir).select("article_id", "rev_id", "title", "main"))
+    ranks = rank_graph(graph, rounds).withColumnRenamed("title", "vertex")
+    return names.join(ranks, "vertex").select("article_id", "title", "score")

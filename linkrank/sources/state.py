@@ -8,6 +8,8 @@ longer parse.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,13 +43,26 @@ def state_rows(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ())
     return parsed.select(*keep, "_s.title", "_s.score", "_s.links")
 
 
+def latest_saved_round(spark: SparkSession, path: str) -> str:
+    """The subfolder ``round=N`` of ``path`` with the highest N among those written completely; ``path`` itself if it has none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    for status in fs.listStatus(folder) if fs.exists(folder) else []:
+        name = status.getPath().getName()
+        if re.fullmatch("round=[0-9]+", name) and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            found[int(name.removeprefix("round="))] = f"{path.rstrip('/')}/{name}"
+    return found[max(found)] if found else path
+
+
 def state_lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     """``(state_file, block_start, line_no, line)`` of every line under a state folder.
 
+    Of a folder that a run saved round by round, only the last complete round is read.
     ``(state_file, block_start, line_no)`` orders a file's lines: rows of a
     split keep file order, and splits are ordered by their start.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
+    raw = spark.read.option("recursiveFileLookup", "true").text(latest_saved_round(spark, path), lineSep="\n")
     return raw.select(
         F.col("_metadata.file_path").alias("state_file"),
         F.col("_metadata.file_block_start").alias("block_start"),

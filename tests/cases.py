@@ -6,6 +6,7 @@ from linkrank.plans import (
     export_jobs,
     graph_reports,
     history_reports,
+    link_periods,
     ranking,
     snapshots,
     state_jobs,
@@ -64,5 +65,7 @@ ORACLE_CASES = {
     "topic_rank": (ranking.topic_rank_job, ["title"]),
     "state_round_trip": (state_jobs.state_round_trip_job, ["title"]),
     "pages_without_history": (timeline.pages_without_history_job, ["year", "title"]),
+    "link_lifetimes": (link_periods.link_lifetimes_job, ["src", "dst", "valid_from"]),
+    "related_pages": (graph_reports.related_pages_job, ["title", "position"]),
     "rank_until_converged": (ranking.rank_until_converged_job, ["title"]),
 }
