@@ -37,15 +37,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rounds", type=int, help="rounds to run, for jobs that take them")
     parser.add_argument("--cutoff", help="moment as yyyy-MM-ddTHH:mm:ssZ, for point-in-time jobs")
     parser.add_argument("--output", dest="output_dir", help="folder to write into, for jobs that write")
+    parser.add_argument("--export", dest="export_dir", help="folder of export files, for jobs that read one beside the tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
     fn = jobs[args.job]
     params = inspect.signature(fn).parameters
     extra = {}
-    for option in ("rounds", "cutoff", "output_dir"):
+    for option in ("rounds", "cutoff", "output_dir", "export_dir"):
         value = getattr(args, option)
         if value is not None:
-            if option not in params:
+            if option not in list(params)[2:]:
                 parser.error(f"{args.job} takes no --{option.removesuffix('_dir')}")
             extra[option] = value
     spark = SparkSession.builder.appName(f"linkrank {args.job}").getOrCreate()

@@ -1,22 +1,74 @@
-"""Upserting the export into the stored history is idempotent."""
+"""Upserting exports into the stored history: repeatable, and only what changed is written."""
 
 import os
 import tempfile
 
-from linkrank.plans.dump_jobs import merge_export
-from linkrank.sources.versioned import VersionedTable
+from pyspark.sql import functions as F
+
+from linkrank.plans.dump_jobs import merge_export, rank_after_merge_from_files_job, rank_after_merge_job
+from linkrank.sources.partitioned import PartitionedTable
 
 
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def _files(folder):
+    return {os.path.join(where, name): os.stat(os.path.join(where, name)).st_mtime_ns for where, _, names in os.walk(folder) for name in names}
+
+
 def test_applying_the_same_export_twice_changes_nothing(spark, data_dir):
     tables = os.path.join(data_dir, "odd")
     run = tempfile.mkdtemp(prefix="merge-")
     table_path = os.path.join(run, "revisions")
     first = _rows(merge_export(spark, tables, table_path, os.path.join(run, "q1")))
+    files = _files(table_path)
     second = _rows(merge_export(spark, tables, table_path, os.path.join(run, "q2")))
-    assert VersionedTable(spark, table_path).versions() == [1, 2, 3]
-    assert first == second
+    assert first == second and _files(table_path) == files
     assert len({r[1] for r in first}) == len(first)  # one row per rev_id
+
+
+def test_parts_without_changes_keep_their_files(spark):
+    rows = spark.range(1000).select("id", F.array(F.col("id").cast("string"), F.lit(None)).alias("names"))
+    table = PartitionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="parts-"), "table"), "id bigint, names array<string>", "id", rows_per_part=100)
+    table.create(rows)
+    before = table.folders()
+    assert len(before) == 10
+    changed = spark.createDataFrame([(5, ["new"]), (205, ["205", None]), (720, None), (1500, [])], "id bigint, names array<string>")
+    table.upsert(changed)
+    after = table.folders()
+    assert {part for part in after if after[part] != before.get(part)} == {0, 7, 15}  # 205 was stored like that already
+    expected = {r["id"]: r["names"] for r in rows.collect()} | {r["id"]: r["names"] for r in changed.collect()}
+    assert {r["id"]: r["names"] for r in table.read().collect()} == expected and table.read().count() == len(expected)
+    table.upsert(changed.limit(0))
+    assert table.folders() == after and table.versions() == [1, 2]
+
+
+def test_an_empty_table_takes_rows(spark):
+    table = PartitionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="parts-"), "table"), "id bigint", "id")
+    table.create(spark.range(0))
+    assert table.read().count() == 0
+    table.upsert(spark.range(3))
+    assert _rows(table.read()) == [(0,), (1,), (2,)]
+
+
+def test_refresh_from_landed_files_reads_each_file_once(spark, data_dir, tmp_path):
+    tables = os.path.join(data_dir, "odd")
+    landing, table, chunks = tmp_path / "landing", str(tmp_path / "revisions"), spark.read.parquet(os.path.join(tables, "dump_records.parquet"))
+    files = {}
+    for row in chunks.orderBy("dump_file", "byte_offset").collect():
+        files[row["dump_file"]] = files.get(row["dump_file"], "") + row["value"]
+    results = []
+    for day, (name, text) in enumerate(sorted(files.items())):
+        (landing / f"day={day}").mkdir(parents=True)
+        (landing / f"day={day}" / name).write_text(text, encoding="utf-8", newline="")
+        results.append(rank_after_merge_from_files_job(spark, tables, str(landing), table, str(tmp_path / f"out{day}")))
+        quarantined = spark.read.parquet(str(tmp_path / f"out{day}" / "quarantine")).select("dump_file").distinct().collect()
+        assert {r[0] for r in quarantined} <= {f"day={day}/{name}"}
+    expected = {r["title"]: round(r["score"], 9) for r in rank_after_merge_job(spark, tables).collect()}
+    assert {r["title"]: round(r["score"], 9) for r in results[-1].collect()} == expected
+    stored = _files(table)
+    rank_after_merge_from_files_job(spark, tables, str(landing), table, str(tmp_path / "again"))
+    assert _files(table) == stored and not (tmp_path / "again" / "quarantine").exists()
+    lines = [r["value"].split("\t") for r in spark.read.text(str(tmp_path / "again" / "scores")).collect()]
+    assert {title: round(float(score), 9) for title, score in lines} == expected
