@@ -22,6 +22,7 @@ import os
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from linkrank.llm.components import connected_components
 from linkrank.sources.tables import new_run_dir
@@ -29,8 +30,9 @@ from linkrank.sources.tables import new_run_dir
 MAX_EDITS = 2
 MIN_CHARS = 20  # in lines down to half this length one edit counts; below, only exact copies do
 WORDS_PER_EDIT = 10
-# Words in a run, for lines of so many words. Two near lines always lie in one of the ranges together.
-RUNS = ((5, WORDS_PER_EDIT, 31), (7, 30, None))
+# Words in a run, and neighbouring runs of which one is kept, for lines of so many words. Two near lines
+# always lie in one of the ranges together, and agree in some ``words + runs - 1`` words in a row.
+RUNS = ((4, 2, WORDS_PER_EDIT, 31), (4, 4, 30, None))
 LETTERS = "abcdefghijklmnopqrstuvwxyz ,."  # counted to tell apart lines that share a segment
 
 
@@ -188,16 +190,25 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     return hopeful.where(within_edits(F.col("line_a"), F.col("line_b"), max_edits)).select("a", "b")
 
 
-def _word_runs(lines: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
-    """``(key, at)`` and ``columns`` for each line's runs end to end, and for its runs from every word on."""
-    posts, probes = [], []
-    for size, least, most in RUNS:
+def _word_runs(lines: DataFrame, *columns: str) -> DataFrame:
+    """``(key, at)`` and ``columns`` for the runs of words that each line keeps.
+
+    A run is kept if its hash is the smallest of some neighbouring runs in a row.
+    Where two lines agree for long enough, they therefore keep the same run.
+    """
+    kept = []
+    for size, window, least, most in RUNS:
         fits = F.col("n").between(least, most) if most else F.col("n") >= least
-        keys = F.expr(f"transform(sequence(1, greatest(1, n - {size - 1})), i -> struct(xxhash64({size}, slice(words, i, {size})) as key, i as at))")
-        found = lines.where(fits).select(*columns, keys.alias("runs"))
-        posts.append(found.select(*columns, F.explode(F.expr(f"filter(runs, r -> r.at % {size} = 1)")).alias("x")))
-        probes.append(found.select(*columns, F.explode("runs").alias("x")))
-    return tuple(a.union(b).select("x.*", *columns) for a, b in (posts, probes))
+        hashes = F.expr(f"transform(sequence(1, n - {size - 1}), i -> xxhash64({size}, slice(words, i, {size})))")
+        # A neighbour beyond an end is no smaller, but a row of runs must lie inside the line.
+        rows = []
+        for first in range(1 - window, 1):
+            others = [f"coalesce(get(keys, i + {j}) >= key, false)" for j in range(first, first + window) if j]
+            rows.append(" and ".join(others))
+        chosen = F.expr(f"filter(transform(keys, (key, i) -> if({' or '.join(f'({r})' for r in rows)}, struct(key, i as at), null)), x -> x is not null)")
+        found = lines.where(fits).select(*columns, hashes.alias("keys")).select(*columns, F.explode_outer(chosen).alias("x"))
+        kept.append(found.select("x.*", *columns))
+    return kept[0].union(kept[1])
 
 
 def near_worded_lines(lines: DataFrame) -> DataFrame:
@@ -206,25 +217,32 @@ def near_worded_lines(lines: DataFrame) -> DataFrame:
     At most one word for every ``WORDS_PER_EDIT`` of the shorter line may be
     inserted, deleted or replaced. The distance is taken over 20 bits of each
     word's hash, so about one changed word in a million passes for unchanged.
+
+    Lines that share a run meet only if their numbers of words and the run's places
+    are close, so that a passage which stands in many lines at different places
+    does not bring them all together.
     """
     spark = lines.sparkSession
     path = os.path.join(new_run_dir(spark, "near-worded-lines"), "meeting")
     words = F.transform(F.split("line", r"\s+"), lambda w: F.xxhash64(w))
     worded = lines.select("id", words.alias("words")).withColumn("n", F.size("words")).where(F.col("n") >= WORDS_PER_EDIT)
-    posted, probing = _word_runs(worded, "id")
-    known = posted.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    met = probing.join(known, "key").where("id <> low or id <> high").select(F.explode(F.array("id", "low")).alias("id"))
+    same_key = Window.partitionBy("key")
+    shared = _word_runs(worded, "id").select("id", F.min("id").over(same_key).alias("low"), F.max("id").over(same_key).alias("high")).where("low <> high")
     # Whether a word's bucket, of 256, holds an odd number of words: an edit changes at most two of these bits.
     odd = [F.expr(f"aggregate(words, 0L, (s, w) -> s ^ if((w >> 6 & 3) = {i}, shiftleft(1L, int(w & 63)), 0L))").alias(f"odd{i}") for i in range(4)]
     letters = F.expr("decode(unhex(array_join(transform(words, w -> lpad(hex(65536 + (w >> 8 & 1048575)), 8, '0')), '')), 'UTF-32')")
-    worded.join(met, "id", "left_semi").select("id", "n", "words", letters.alias("letters"), *odd).write.parquet(path)
+    worded.join(shared.select("id").distinct(), "id", "left_semi").select("id", "n", "words", letters.alias("letters"), *odd).write.parquet(path)
     some = spark.read.parquet(path)
-    columns = ["id", "n", *(f"odd{i}" for i in range(4))]
-    a, b = (runs.alias(name) for runs, name in zip(_word_runs(some, *columns), "ab"))
+    runs = _word_runs(some, "id", "n", *(f"odd{i}" for i in range(4)))
+    # Near lines lie in the same band of lengths or in neighbouring ones, and in a band no run moves further than ``step``.
+    size, step = f"int(floor(ln(n) / ln(1 + 1 / {WORDS_PER_EDIT})))", f"(int(pow(1 + 1 / {WORDS_PER_EDIT}, band + 2) / {WORDS_PER_EDIT}) + 1)"
+    posted = runs.withColumn("band", F.expr(size)).withColumn("place", F.expr(f"at div {step}"))
+    probing = runs.withColumn("band", F.explode(F.expr(f"array({size}, {size} + 1)"))).withColumn("place", F.explode(F.expr(f"sequence(at div {step} - 1, at div {step} + 1)")))
     differing = " + ".join(f"bit_count(a.odd{i} ^ b.odd{i})" for i in range(4))
-    edits = f"least(a.n, b.n) div {WORDS_PER_EDIT}"
-    close = F.expr(f"a.key = b.key and a.id <> b.id and abs(a.n - b.n) <= {edits} and abs(a.at - b.at) <= {edits} and {differing} <= 2 * ({edits})")
-    pairs = a.join(b, close).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+    edits = f"a.n div {WORDS_PER_EDIT}"
+    close = f"(a.n, a.id) < (b.n, b.id) and b.n - a.n <= {edits} and abs(a.at - b.at) <= {edits} and {differing} <= 2 * ({edits})"
+    met = probing.alias("a").join(posted.alias("b"), F.expr(f"a.key = b.key and a.band = b.band and a.place = b.place and {close}"))
+    pairs = met.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
     one, other = (some.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("letters").alias(f"letters_{c}")) for c in ("a", "b"))
     near = F.expr(f"levenshtein(letters_a, letters_b, int(least(n_a, n_b) div {WORDS_PER_EDIT})) >= 0")
     return pairs.join(one, "a").join(other, "b").where(near).select("a", "b")
