@@ -6,9 +6,9 @@ come before slot floor((i - 1) / w) and is due by slot ceil(i / w). Giving every
 slot to the released block with the earliest deadline keeps each source within
 one block of its exact share at all times (Pfair scheduling).
 
-Weights are whole parts of ``PARTS``, so the schedule repeats after ``PARTS``
-slots. Only this one period is worked out, by an expression over a single row;
-every block then looks up its slot.
+Weights are whole parts of a period of ``PARTS`` slots (more, if there are many
+sources), after which the schedule repeats. Only this one period is worked out, by
+an expression over a single row; every block then looks up its slot.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from linkrank.operators.lineage import cut
+
 PARTS = 1000
 BLOCK_CHARS = 65_536
 SLOT = "mix_slot"
@@ -49,6 +51,11 @@ def whole_parts(weights: DataFrame, parts: int = PARTS) -> DataFrame:
     return split.select("source", (F.col("down") + 1 + extra).cast("int").alias("parts"))
 
 
+def period_length(sources: int) -> int:
+    """Slots of a period in which every source has one and can have more."""
+    return max(PARTS, 2 * sources)
+
+
 def _pick(done: Column, shares: Column, slot: Column, parts: int) -> Column:
     """Position (from 0) of the source whose next block is released at ``slot`` and due first."""
     due = F.transform(
@@ -70,7 +77,11 @@ def one_period(shares: DataFrame, parts: int = PARTS) -> DataFrame:
     )
 
     def step(state: Column, slot: Column) -> Column:
-        i = _pick(state["done"], F.col("sources.parts"), slot, parts)
+        # A one-element array binds the pick, which would else be made anew for every source.
+        picked = F.array(_pick(state["done"], F.col("sources.parts"), slot, parts))
+        return F.transform(picked, lambda i: taken(state, i))[0]
+
+    def taken(state: Column, i: Column) -> Column:
         return F.struct(
             F.transform(state["done"], lambda n, j: n + F.when(j == i, 1).otherwise(0)).alias("done"),
             F.concat(state["slots"], F.array(F.struct(i.alias("i"), F.get(state["done"], i).alias("turn")))).alias("slots"),
@@ -85,7 +96,7 @@ def one_period(shares: DataFrame, parts: int = PARTS) -> DataFrame:
     )
 
 
-def schedule(docs: DataFrame, weights: DataFrame, block_chars: int = BLOCK_CHARS, parts: int = PARTS) -> DataFrame:
+def schedule(docs: DataFrame, weights: DataFrame, block_chars: int = BLOCK_CHARS, parts: int | None = None) -> DataFrame:
     """The slot of every document of ``docs(doc_id, text, source)``.
 
     Returns ``doc_id, source, n_chars, block`` (from 1, within the source),
@@ -109,6 +120,8 @@ def schedule(docs: DataFrame, weights: DataFrame, block_chars: int = BLOCK_CHARS
         before_chunk, F.col("source").eqNullSafe(F.col("c_source")) & (F.col("_chunk") == F.col("c_chunk"))
     )
     block = F.floor((F.col("before") + F.col("_inside")) / block_chars)
+    weights = cut(weights)
+    parts = parts or period_length(weights.count())
     period = one_period(whole_parts(weights, parts), parts).withColumnRenamed("source", "p_source")
     slots = F.broadcast(period.groupBy("p_source").agg(F.max("parts").alias("parts"), F.sort_array(F.collect_list(F.struct("turn", "slot"))).alias("turns")))  # `parts` entries in all
     return (
@@ -126,14 +139,16 @@ def schedule(docs: DataFrame, weights: DataFrame, block_chars: int = BLOCK_CHARS
     )
 
 
-def mixture(docs: DataFrame, weights: DataFrame, block_chars: int = BLOCK_CHARS, parts: int = PARTS) -> DataFrame:
+def mixture(docs: DataFrame, weights: DataFrame, block_chars: int = BLOCK_CHARS, parts: int | None = None) -> DataFrame:
     """All rows of ``docs`` with their place in the mixture, ``mix_slot``.
 
     Read by ascending ``mix_slot``, sources follow one another at their weights for
     as long as they last; what large sources have beyond that comes at the end.
     Rows that repeat a ``doc_id`` (or have none) within a source share their first
-    slot. Sources missing in ``weights`` have none.
+    slot. Sources missing in ``weights`` have none. A column of that name in ``docs`` is
+    replaced; all others stay.
     """
+    docs = docs.drop(SLOT)
     slots = schedule(docs, weights, block_chars, parts).groupBy(F.col("doc_id").alias("m_id"), F.col("source").alias("m_source")).agg(F.min("slot").alias(SLOT))
     same = docs["doc_id"].eqNullSafe(slots["m_id"]) & docs["source"].eqNullSafe(slots["m_source"])
-    return docs.join(slots, same, "left").drop("m_id", "m_source")
+    return docs.join(slots, same, "left").drop(slots["m_id"], slots["m_source"])

@@ -4,6 +4,8 @@ import os
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from linkrank.llm.mixing import mixture, one_period, schedule, tempered_weights, whole_parts
 from linkrank.llm.neighbours import nearest
 from linkrank.llm.token_counts import apply_changes, token_totals
@@ -118,3 +120,18 @@ def test_token_totals_follow_changes_and_ignore_repeats(spark, tmp_path):
     assert totals() == expected
     assert not apply_changes(store, "two", second)
     assert totals() == expected
+
+
+def test_more_sources_than_usual_and_clashing_columns(spark):
+    docs = spark.range(4500).select(
+        F.col("id").alias("doc_id"), F.lit("x" * 10).alias("text"), (F.col("id") % 1500).cast("string").alias("source"),
+        F.lit(7).alias("mix_slot"), F.lit("kept").alias("m_id"), F.lit("kept").alias("m_source"),
+    )
+    found = mixture(docs, tempered_weights(docs), block_chars=10)
+    assert sorted(found.columns) == sorted(docs.columns)
+    rows = found.orderBy("mix_slot").collect()
+    assert {r["m_id"] for r in rows} == {r["m_source"] for r in rows} == {"kept"}
+    assert len({r["mix_slot"] for r in rows}) == len(rows) == 4500
+    assert all(abs(r["mix_slot"] // 1500 - turn // 1500) <= 1 for turn, r in enumerate(rows))
+    first = {r["source"] for r in rows if r["mix_slot"] < 3000}
+    assert len(first) == 1500  # every source has its turn within one period
