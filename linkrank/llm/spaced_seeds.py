@@ -4,7 +4,8 @@ A seed is a fixed mask over consecutive words. It hashes the words at its ones
 and ignores those at its zeros, so two passages that differ in single words
 still share hashes. Hashes of benchmark items are joined with those of the
 training texts; around each hit, the two texts are then laid side by side and
-the longest overlap that holds up in spite of changed words is measured.
+the longest overlap that holds up in spite of changed words is measured. An item too
+short for a seed is hashed as a whole and found where it stands word for word.
 
 Nearly all training hashes meet no benchmark item. A bitmap of fixed size that
 holds the benchmark's hashes drops them where they are made; whatever passes
@@ -24,6 +25,7 @@ from linkrank.llm.words import word_hashes
 
 SEEDS = ("110110111011", "111010010111", "101111001101")
 MIN_MATCHES = 13  # equal words in an overlap; of a shorter item, four fifths of its words
+MIN_WORDS = 5  # of an item; fewer words are no passage
 MISMATCH_COST = 2  # an overlap ends where changed words, at this cost, outweigh equal ones
 _BITMAP_BITS = 25  # 4 MB
 _SALTS = 8
@@ -51,10 +53,25 @@ def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _BITMAP_BITS)).astype(np.int64)
 
 
+def _whole(words: np.ndarray, seeds: tuple[str, ...]) -> tuple[str, ...]:
+    """The mask of an item that is too short for ``seeds``: all of its words."""
+    return ("1" * len(words),) if MIN_WORDS <= len(words) < min(map(len, seeds)) else ()
+
+
+def _short_masks(items: DataFrame, seeds: tuple[str, ...]) -> tuple[str, ...]:
+    """The masks of all items that are too short for ``seeds``; no more than lengths below a seed's."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"mask": [mask for text in batch["text"] for mask in _whole(word_hashes(text), seeds)]}, dtype=object)
+
+    return tuple(sorted(r["mask"] for r in items.select("text").mapInPandas(find, "mask string").distinct().collect()))
+
+
 def _all_hits(doc_ids: pd.Series, texts: pd.Series, seeds: tuple[str, ...], bitmap: np.ndarray | None) -> Iterator[pd.DataFrame]:
     for doc_id, text in zip(doc_ids, texts):
         words = word_hashes(text)
-        for seed in seeds:
+        for seed in seeds if bitmap is not None else (*seeds, *_whole(words, seeds)):
             hashes = seed_hashes(words, seed)
             at = np.arange(len(hashes))
             if bitmap is not None:
@@ -65,7 +82,7 @@ def _all_hits(doc_ids: pd.Series, texts: pd.Series, seeds: tuple[str, ...], bitm
 
 
 def _hits(table: DataFrame, id_column: str, seeds: tuple[str, ...], bitmap=None) -> DataFrame:
-    """The seed hashes of every text; with a broadcast ``bitmap``, only those in it."""
+    """The seed hashes of every text, as of an item; with a broadcast ``bitmap``, only those in it."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = None if bitmap is None else np.frombuffer(bitmap.value, np.uint8)
@@ -127,9 +144,9 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, seeds: tuple[str, ...]
     One row for each document and item, with the longest overlap: where it starts
     in either text (in words, from 0), its length and its equal words. Words are
     compared in lower case and without punctuation. Items with equal texts count
-    as one, under their smallest id. Items with fewer words than a seed are too
-    short to tell apart from ordinary text and give no rows; neither do null
-    texts or ids. Of documents that repeat a ``doc_id``, the longest overlap counts.
+    as one, under their smallest id. Items with fewer words than a seed must stand
+    in the text word for word. Those with fewer than ``MIN_WORDS`` are too short to
+    tell apart from ordinary text and give no rows; neither do null texts or ids. Of documents that repeat a ``doc_id``, the longest overlap counts.
     """
     spark = docs.sparkSession
     items = items.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("item_id").alias("item_id"))
@@ -137,7 +154,7 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, seeds: tuple[str, ...]
     bitmap = spark.sparkContext.broadcast(_bitmap(item_hits))
     # A passage may stand in very many documents: salts spread its hashes over tasks.
     salted_items = item_hits.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    doc_hits = _hits(docs, "doc_id", seeds, bitmap).withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(_SALTS)))
+    doc_hits = _hits(docs, "doc_id", (*seeds, *_short_masks(items, seeds)), bitmap).withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(_SALTS)))
     places = (
         doc_hits.join(salted_items, ["hash", "salt"])
         .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))

@@ -39,6 +39,16 @@ def test_passages_are_found_in_spite_of_changed_words(spark):
     assert benchmark_overlaps(docs.limit(0), items).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark):
+    rng = random.Random(5)
+    items = {n: " ".join(rng.sample(WORDS, n)) for n in (4, 5, 8, 11, 12)}
+    filler = [" ".join(rng.choices(["filler", "text"], k=30)) for _ in range(2)]
+    docs = [(n, f"{filler[0]} {text.title()}; {filler[1]}") for n, text in items.items()]
+    docs += [(100 + n, f"{filler[0]} {' '.join([*text.split()[:-1], 'changed'])}") for n, text in items.items() if n < 12]
+    found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(list(items.items()), "item_id bigint, text string"))
+    assert {tuple(r) for r in found.collect()} == {(n, n, 30, 0, n, n) for n in (5, 8, 11, 12)}
+
+
 def test_chain_learns_categories_on_held_out_rows(spark):
     rng = random.Random(6)
     rows = []
