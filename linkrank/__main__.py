@@ -13,10 +13,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from linkrank.plans import approx_jobs, dump_jobs, export_jobs, graph_reports, history_reports, link_periods, ranking
-from linkrank.plans import saved_runs, snapshots, state_jobs, timeline
+from linkrank.plans import approx_jobs, dump_jobs, export_jobs, graph_reports, history_reports, link_history, link_periods, period_rank, ranking
+from linkrank.plans import rank_updates, reach, saved_runs, snapshots, state_jobs, timeline
 
-MODULES = [ranking, timeline, snapshots, graph_reports, history_reports, dump_jobs, export_jobs, state_jobs, approx_jobs, link_periods, saved_runs]
+MODULES = [ranking, timeline, snapshots, graph_reports, history_reports, dump_jobs, export_jobs, state_jobs, approx_jobs, link_history, link_periods, period_rank, rank_updates, reach, saved_runs]
 
 
 def available_jobs() -> dict[str, object]:

@@ -97,6 +97,13 @@ def edge_end_vertices(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def vertices_with_links(snapshot: DataFrame) -> DataFrame:
+    """``(title, links)`` of every vertex: pages with all their links, and other link targets with none."""
+    pages = snapshot.select("title", article_links("main").alias("links"))
+    targets = pages.select(F.explode("links").alias("title")).distinct().join(pages.select("title"), "title", "left_anti")
+    return pages.unionByName(targets.withColumn("links", F.array().cast("array<string>")))
+
+
 def latest_graph(snapshot: DataFrame, keys: Sequence[str] = ()) -> LinkGraph:
     """Graph of the id-based snapshot: all occurrences, self-links kept."""
     edges = occurrence_edges(snapshot, keys)

@@ -28,10 +28,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from linkrank.functions import article_links
 from linkrank.operators.graph import LinkGraph, as_of_graph, first_link_graph, latest_graph, union_graphs
-from linkrank.operators.rank import BASE, START_SCORE, rank_graph, rank_graph_rounds, rank_history, rank_until_converged
+from linkrank.operators.rank import BASE, DAMPING, START_SCORE, rank_graph, rank_graph_rounds, rank_history, rank_until_converged
 from linkrank.operators.snapshot import cutoff_literal_key, latest_revision, revision_as_of, revision_as_of_many
 from linkrank.operators.topk import top_k
 from linkrank.sources.sinks import write_history, write_ranking, write_scores_tsv
@@ -241,6 +242,24 @@ def topic_rank_job(
     return rank_graph(graph, rounds, start=start).select(F.lit(category).alias("category"), "title", "score")
 
 
+def score_sources_job(spark: SparkSession, tables_dir: str, rounds: int = LATEST_ROUNDS) -> DataFrame:
+    """How much of every current page's score comes from each page that links to it.
+
+    Returns ``title, source, amount, share``. The amounts of a title and the base
+    score add up to its score after ``rounds`` rounds, at least 2; ``share`` is the part of that score.
+    """
+    graph = latest_graph(current_snapshot(read_revisions(spark, tables_dir)))
+    scores = rank_graph_rounds(graph, {rounds - 1, rounds})
+    given = scores[rounds - 1].select(F.col("title").alias("src"), F.col("score").alias("given"))
+    final = scores[rounds].withColumnRenamed("title", "dst")
+    outdeg = F.sum("mult").over(Window.partitionBy("src"))  # one revision's links
+    amount = DAMPING * F.col("mult") * F.col("given") / F.col("outdeg")
+    passed = graph.edges.withColumn("outdeg", outdeg).join(given, "src").select("dst", "src", amount.alias("amount"))
+    return passed.join(final, "dst").select(
+        F.col("dst").alias("title"), F.col("src").alias("source"), "amount", (F.col("amount") / F.col("score")).alias("share")
+    )
+
+
 def article_graph(revisions: DataFrame) -> tuple[LinkGraph, DataFrame]:
     """The current link graph with articles as vertices, and ``(vertex, article_id, title)`` to name them.
 

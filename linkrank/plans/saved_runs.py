@@ -15,8 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions import article_links
-from linkrank.operators.graph import latest_graph
+from linkrank.operators.graph import latest_graph, vertices_with_links
 from linkrank.operators.rank import START_SCORE, rank_graph
 from linkrank.plans.ranking import LATEST_ROUNDS, current_snapshot
 from linkrank.sources.sinks import write_scores_tsv
@@ -33,10 +32,7 @@ def saved_rounds(spark: SparkSession, run_dir: str) -> VersionedTable:
 
 def _first_state(revisions: DataFrame) -> DataFrame:
     """Every vertex of the current link graph with its links and the start score."""
-    pages = current_snapshot(revisions).select("title", article_links("main").alias("links"))
-    targets = pages.select(F.explode("links").alias("title")).distinct().join(pages.select("title"), "title", "left_anti")
-    vertices = pages.unionByName(targets.withColumn("links", F.array().cast("array<string>")))
-    return vertices.select("title", F.lit(START_SCORE).alias("score"), "links")
+    return vertices_with_links(current_snapshot(revisions)).select("title", F.lit(START_SCORE).alias("score"), "links")
 
 
 def continue_run(spark: SparkSession, run_dir: str, revisions: DataFrame, rounds: int = LATEST_ROUNDS) -> tuple[DataFrame, int]:

@@ -6,7 +6,9 @@ from linkrank.plans import (
     export_jobs,
     graph_reports,
     history_reports,
+    link_history,
     link_periods,
+    period_rank,
     ranking,
     snapshots,
     state_jobs,
@@ -66,6 +68,11 @@ ORACLE_CASES = {
     "state_round_trip": (state_jobs.state_round_trip_job, ["title"]),
     "pages_without_history": (timeline.pages_without_history_job, ["year", "title"]),
     "link_lifetimes": (link_periods.link_lifetimes_job, ["src", "dst", "valid_from"]),
+    "link_targets_at_edit": (link_history.link_targets_at_edit_job, ["rev_id", "link"]),
+    "link_reverts": (link_history.link_reverts_job, ["rev_id"]),
+    "outside_link_origins": (link_history.outside_link_origins_job, ["title", "url"]),
+    "rank_over_period": (period_rank.rank_over_period_job, ["title"]),
+    "score_sources": (ranking.score_sources_job, ["title", "source"]),
     "related_pages": (graph_reports.related_pages_job, ["title", "position"]),
     "rank_until_converged": (ranking.rank_until_converged_job, ["title"]),
 }
