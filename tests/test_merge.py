@@ -52,6 +52,16 @@ def test_an_empty_table_takes_rows(spark):
     assert _rows(table.read()) == [(0,), (1,), (2,)]
 
 
+def test_copies_are_stored_once_and_small_differences_replace_a_row(spark):
+    schema = "id bigint, a string, b string, names array<string>"
+    table = PartitionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="parts-"), "table"), schema, "id")
+    table.create(spark.createDataFrame([(1, "x", None, [None, "n"])] * 3 + [(2, None, None, ["m"])], schema))
+    assert _rows(table.read()) == [(1, "x", None, [None, "n"]), (2, None, None, ["m"])]
+    for row in [(1, None, "x", [None, "n"]), (1, None, "x", ["n"]), (1, None, "x", ["n", None]), (1, None, "x", None), (1, None, "", [])]:
+        table.upsert(spark.createDataFrame([row], schema))
+        assert _rows(table.read()) == [row, (2, None, None, ["m"])]
+
+
 def test_refresh_from_landed_files_reads_each_file_once(spark, data_dir, tmp_path):
     tables = os.path.join(data_dir, "odd")
     landing, table, chunks = tmp_path / "landing", str(tmp_path / "revisions"), spark.read.parquet(os.path.join(tables, "dump_records.parquet"))
