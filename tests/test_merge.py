@@ -2,9 +2,11 @@
 
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
+from linkrank.operators.lineage import cut
 from linkrank.plans.dump_jobs import merge_export, rank_after_merge_from_files_job, rank_after_merge_job
 from linkrank.sources.partitioned import PartitionedTable
 
@@ -62,6 +64,19 @@ def test_copies_are_stored_once_and_small_differences_replace_a_row(spark):
         assert _rows(table.read()) == [row, (2, None, None, ["m"])]
 
 
+def test_stored_steps_leave_no_shuffle_files(spark):
+    def shuffled():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {blocks.apply(i).getName() for i in range(blocks.size()) if blocks.apply(i).getName().startswith("shuffle_")}
+
+    before = shuffled()
+    kept = cut(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    deadline = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < deadline:  # files are deleted in the background
+        time.sleep(0.2)
+    assert not shuffled() - before and kept.count() == 7
+
+
 def test_refresh_from_landed_files_reads_each_file_once(spark, data_dir, tmp_path):
     tables = os.path.join(data_dir, "odd")
     landing, table, chunks = tmp_path / "landing", str(tmp_path / "revisions"), spark.read.parquet(os.path.join(tables, "dump_records.parquet"))
