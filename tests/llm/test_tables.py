@@ -100,6 +100,21 @@ def test_nearest_vectors_against_brute_force(spark):
     assert nearest(vectors.limit(0), vectors).count() == 0
 
 
+def test_nearest_vectors_in_several_parts(spark):
+    values = np.random.default_rng(5).normal(size=(9000, 64)) + 0.3
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id bigint, embedding array<double>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with tables too large for one task
+    try:
+        found = {(r["query_id"], r["vec_id"]) for r in nearest(vectors, vectors.where("vec_id % 45 = 0")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    units = values / np.linalg.norm(values, axis=1, keepdims=True)
+    cosines = units[::45] @ units.T
+    cosines[np.arange(200), np.arange(0, 9000, 45)] = -2
+    true = {(45 * q, int(i)) for q, row in enumerate(cosines) for i in np.argsort(-row)[:5]}
+    assert len(found & true) >= 0.95 * len(true)
+
+
 def test_token_totals_follow_changes_and_ignore_repeats(spark, tmp_path):
     store = os.path.join(tmp_path, "store")
     schema = "doc_id bigint, source string, lang string, tokenizer_version string, n_tokens bigint"
