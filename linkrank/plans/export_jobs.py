@@ -64,10 +64,17 @@ def export_record() -> Column:
     return F.concat_ws("\n", *lines)
 
 
+def _without_copies(rows: DataFrame, key: str, scratch: str) -> DataFrame:
+    """One row for each ``key``. The keys that repeat are written to ``scratch``, so only their rows need to be shuffled."""
+    rows.groupBy(key).count().where("count > 1").select(key).write.parquet(scratch)
+    repeated = rows.sparkSession.read.parquet(scratch)
+    return rows.join(repeated, key, "left_anti").unionByName(rows.join(repeated, key, "left_semi").dropDuplicates([key]))
+
+
 def export_records_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Render every writable revision as a record; write the export and the left-out report."""
     out = output_dir or new_run_dir(spark, "export_records")
-    revisions = read_revisions(spark, tables_dir).dropDuplicates(["rev_id"])
+    revisions = _without_copies(read_revisions(spark, tables_dir), "rev_id", new_run_dir(spark, "export_records_repeated"))
     checked = revisions.withColumn("problem", export_problem(revisions))
     checked.where(F.col("problem").isNotNull()).select("rev_id", F.col("problem").alias("reason")).write.parquet(
         os.path.join(out, "left_out")
