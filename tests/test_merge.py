@@ -25,6 +25,7 @@ def test_applying_the_same_export_twice_changes_nothing(spark, data_dir):
     table_path = os.path.join(run, "revisions")
     first = _rows(merge_export(spark, tables, table_path, os.path.join(run, "q1")))
     files = _files(table_path)
+    assert PartitionedTable(spark, table_path, "rev_id bigint", "rev_id").versions() == [1]  # filled and merged in one write
     second = _rows(merge_export(spark, tables, table_path, os.path.join(run, "q2")))
     assert first == second and _files(table_path) == files
     assert len({r[1] for r in first}) == len(first)  # one row per rev_id
