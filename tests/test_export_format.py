@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.sources import dump
-from linkrank.plans.export_jobs import export_record, export_problem
+from linkrank.plans.export_jobs import _without_copies, export_record, export_problem
 from linkrank.sources.dump import read_export_files, records_from_chunks, typed_revisions, validate_records
 
 GOOD = "\n".join(
@@ -196,3 +196,10 @@ def test_files_of_one_name_in_different_folders_stay_apart(spark):
     found = {(r["dump_file"], r["valid"]): r["count"] for r in checked}
     names = ["day=1/export.txt", "day=2/export.txt", "day=2/late/export.txt"]
     assert found == {(name, valid): 20 if valid else 1 for name in names for valid in (True, False)}
+
+
+def test_only_repeated_rows_are_looked_at_for_copies(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "c")], "rev_id bigint, title string")
+    kept = _without_copies(rows, "rev_id", str(tmp_path / "repeated"))
+    assert sorted(tuple(r) for r in kept.collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    assert [r["rev_id"] for r in spark.read.parquet(str(tmp_path / "repeated")).collect()] == [2]

@@ -3,15 +3,21 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from linkrank.operators.graph import latest_graph
-from linkrank.operators.rank import PreparedGraph, fixed_layout
-from linkrank.operators.snapshot import latest_revision
+from linkrank.operators.graph import LinkGraph, latest_graph
+from linkrank.operators.rank import PreparedGraph, fixed_layout, rank_graph
+from linkrank.operators.snapshot import latest_revision, revision_as_of_many
+from linkrank.plans.timeline import snapshot_graph_stats_job
 
 
 @pytest.fixture(scope="module")
-def prepared(spark, data_dir):
-    revisions = spark.read.parquet(os.path.join(data_dir, "sf0.001", "revisions.parquet"))
+def revisions(spark, data_dir):
+    return spark.read.parquet(os.path.join(data_dir, "sf0.001", "revisions.parquet"))
+
+
+@pytest.fixture(scope="module")
+def prepared(revisions):
     graph = PreparedGraph(latest_graph(latest_revision(revisions, ("main",))))
     yield graph
     graph.release()
@@ -53,3 +59,32 @@ def test_each_round_adds_one_shuffle(spark, prepared):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert counts == [1, 2, 3]
+
+
+def test_rounds_shuffle_ids_and_not_titles(spark, prepared):
+    with fixed_layout(spark):
+        nodes = [prepared.step(prepared.seed())._jdf.queryExecution().executedPlan()]
+        for node in nodes:
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+    moved = [node.output().toString() for node in nodes if node.nodeName() == "Exchange"]
+    assert moved and all("id#" in columns and "title#" not in columns for columns in moved)
+
+
+def test_vertices_that_share_an_id_get_other_ids(spark, monkeypatch):
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 1), ("c", "a", 1), ("c", "b", 1)], "src string, dst string, mult bigint")
+    graph = LinkGraph(edges, spark.createDataFrame([("a",), ("b",), ("c",)], "title string"))
+    expected = {r["title"]: r["score"] for r in rank_graph(graph, 3).collect()}
+    plain = PreparedGraph._id
+    monkeypatch.setattr(PreparedGraph, "_id", lambda self, salt, title: plain(self, salt, title) if salt else F.length(title).cast("bigint"))
+    assert {r["title"]: r["score"] for r in rank_graph(graph, 3).collect()} == pytest.approx(expected)
+
+
+def test_snapshots_at_many_moments_shuffle_no_copies(revisions):
+    plan = revision_as_of_many(revisions, [f"{year}-01-01T00:00:00Z" for year in range(2005, 2025)], ("main",))
+    plan = _plan(plan)
+    assert plan.index("Generate explode") < plan.index("Exchange")  # plans list the last step first
+
+
+def test_yearly_graph_counts_need_no_join_by_title(spark, data_dir):
+    plan = _plan(snapshot_graph_stats_job(spark, os.path.join(data_dir, "sf0.001")))
+    assert len([line for line in plan.splitlines() if "Join" in line]) == 1  # with the list of years
