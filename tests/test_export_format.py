@@ -203,3 +203,12 @@ def test_only_repeated_rows_are_looked_at_for_copies(spark, tmp_path):
     kept = _without_copies(rows, "rev_id", str(tmp_path / "repeated"))
     assert sorted(tuple(r) for r in kept.collect()) == [(1, "a"), (2, "b"), (3, "c")]
     assert [r["rev_id"] for r in spark.read.parquet(str(tmp_path / "repeated")).collect()] == [2]
+
+
+def test_the_text_is_shuffled_once(spark):
+    chunks = spark.createDataFrame([("f", 0, GOOD[:40]), ("f", 40, GOOD[40:])], "dump_file string, byte_offset bigint, value string")
+    records = records_from_chunks(chunks)
+    assert [r["record"] for r in records.collect()] == [GOOD]
+    plan = records._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    texts = [line for line in plan.splitlines() if "Exchange hashpartitioning(dump_file" in line and "stretch" in line]
+    assert texts and "ReusedExchange" in plan

@@ -65,6 +65,16 @@ def test_copies_are_stored_once_and_small_differences_replace_a_row(spark):
         assert _rows(table.read()) == [row, (2, None, None, ["m"])]
 
 
+def test_rows_with_a_key_of_their_own_are_not_shuffled(spark):
+    table = PartitionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="parts-"), "table"), "id bigint, a string", "id")
+    rows = spark.createDataFrame([(1, "old", 0), (1, "new", 1), (2, "only", 0), (3, "copy", 0), (3, "copy", 0)], "id bigint, a string, _age int")
+    kept = table._one_for_each_key(rows)
+    assert _rows(kept) == [(1, "new"), (2, "only"), (3, "copy")]
+    plan = table._one_for_each_key(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("LeftAnti") < plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")  # only what is below it is shuffled
+
+
 def test_stored_steps_leave_no_shuffle_files(spark):
     def shuffled():
         blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
