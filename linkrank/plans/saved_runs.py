@@ -54,14 +54,14 @@ def continue_run(spark: SparkSession, run_dir: str, revisions: DataFrame, rounds
         state = saved.read(0)
     if done == rounds:
         return state.select("title", "score"), done
-    links = state.select("title", "links")
 
     def save(turn: int, ranks: DataFrame) -> None:
         if turn:
-            saved.commit(ranks.join(links, "title").select("title", "score", "links"), version=done + turn)
+            saved.commit(ranks.where("title IS NOT NULL"), version=done + turn)
 
     graph = latest_graph(state.select("title", F.col("links").alias("main")))
-    return rank_graph(graph, rounds - done, start=state.select("title", "score"), on_round=save), done
+    graph.vertices = state.select("title", "links")
+    return rank_graph(graph, rounds - done, start=state.select("title", "score"), on_round=save, carry=["links"]), done
 
 
 def ranking_run_job(spark: SparkSession, tables_dir: str, rounds: int = LATEST_ROUNDS, output_dir: str | None = None) -> DataFrame:

@@ -5,8 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import LinkGraph, latest_graph
-from linkrank.operators.rank import PreparedGraph, fixed_layout, rank_graph
+from linkrank.operators import rank
+from linkrank.operators.graph import LinkGraph, latest_graph, vertices_with_links
+from linkrank.operators.lineage import cut
+from linkrank.operators.rank import PreparedGraph, fixed_layout, rank_graph, rank_until_converged
 from linkrank.operators.snapshot import latest_revision, revision_as_of_many
 from linkrank.plans.timeline import snapshot_graph_stats_job
 
@@ -70,6 +72,26 @@ def test_rounds_shuffle_ids_and_not_titles(spark, prepared):
     assert moved and all("id#" in columns and "title#" not in columns for columns in moved)
 
 
+def test_columns_carried_through_the_rounds_are_not_shuffled(spark, revisions):
+    snapshot = latest_revision(revisions, ("main",))
+    graph = latest_graph(snapshot)
+    graph.vertices = vertices_with_links(snapshot)
+    seen = []
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rank_graph(graph, 2, on_round=lambda i, ranks: seen.append((i, ranks.columns, _own_exchanges(ranks))), carry=["links"])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert seen == [(i, ["title", "score", "links"], 0) for i in range(3)]
+
+
+def test_every_round_until_scores_settle_is_stored(revisions, monkeypatch):
+    stored = []
+    monkeypatch.setattr(rank, "_cut", lambda df: stored.append(df) or cut(df))
+    _, rounds = rank_until_converged(latest_graph(latest_revision(revisions, ("main",))), 1e-2)
+    assert rounds > 1 and len(stored) == rounds + 2  # and the first and last scores
+
+
 def test_vertices_that_share_an_id_get_other_ids(spark, monkeypatch):
     edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 1), ("c", "a", 1), ("c", "b", 1)], "src string, dst string, mult bigint")
     graph = LinkGraph(edges, spark.createDataFrame([("a",), ("b",), ("c",)], "title string"))
