@@ -15,6 +15,7 @@ from linkrank.plans.period_rank import period_graph
 from linkrank.plans.rank_updates import RANKING_SCHEMA, rank_update_by_changes_job, settle
 from linkrank.plans.ranking import current_snapshot
 from linkrank.plans.reach import fewest_clicks_job, link_islands_job
+from linkrank.sources.tables import REVISIONS_SCHEMA, ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="module")
@@ -113,6 +114,27 @@ def test_passing_on_changes_gives_the_scores_of_a_full_run(spark, odd):
     assert {r["title"]: (r["score"], r["old_score"]) for r in again} == {r["title"]: (r["score"], r["score"]) for r in first}
 
 
+def test_an_update_leaves_only_its_tables_behind(spark):
+    # Made-up pages and an export with one revision of them.
+    folder, run = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame([(1, 1, "a", ["b"]), (2, 2, "b", ["a", "c"])], "article_id bigint, rev_id bigint, title string, main array<string>").select(
+        *[c if c in ("article_id", "rev_id", "title", "main") else F.lit(None).cast(kind).alias(c) for c, kind in (x.split(" ") for x in REVISIONS_SCHEMA.split(", "))]
+    ).write.parquet(os.path.join(folder, "revisions.parquet"))
+    tags = "CATEGORY IMAGE MAIN TALK USER USER_TALK OTHER EXTERNAL TEMPLATE COMMENT".split()
+    record = "\n".join(["REVISION 1 3 a 2020-01-01T00:00:00Z someone 7", *tags, "MINOR 0", "TEXTDATA 5"]) + "\n\n"
+    spark.createDataFrame([("x", 0, record)], "dump_file string, byte_offset bigint, value string").write.parquet(os.path.join(folder, "dump_records.parquet"))
+
+    def written():
+        kept = spark.conf.get("spark.checkpoint.dir")
+        return {os.path.join(d, f) for d, _, files in os.walk(kept) for f in files if f.startswith("part-")}
+
+    ensure_checkpoint_dir(spark)
+    before = written()
+    rows = rank_update_by_changes_job(spark, folder, output_dir=run).collect()
+    assert {r["title"] for r in rows} == {"a", "b", "c"}
+    assert written() == before
+
+
 def test_pages_that_vanish_take_their_scores_along(spark):
     # Made-up history: the second one lacks page b and everything it linked to.
     def history(pages):
