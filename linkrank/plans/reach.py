@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.components import connected_components
 from linkrank.operators.graph import distinct_edges, page_vertices
-from linkrank.operators.lineage import cut
+from linkrank.operators.lineage import cut, set_aside
 from linkrank.operators.paths import fewest_steps
 from linkrank.plans.ranking import current_snapshot
 from linkrank.sources.tables import read_revisions
@@ -19,7 +19,7 @@ def link_islands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     An island is named after its first title. A page without links from or to
     another page is an island of its own.
     """
-    snapshot = current_snapshot(read_revisions(spark, tables_dir))
+    snapshot = set_aside(current_snapshot(read_revisions(spark, tables_dir)).select("title", "main"), "link_islands")
     edges = distinct_edges(snapshot)
     joined = connected_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
     # Titles that link only to themselves are no one's target, but they are pages.

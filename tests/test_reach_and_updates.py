@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from linkrank.operators.components import connected_components
 from linkrank.operators.graph import latest_graph
 from linkrank.operators.rank import rank_until_converged
 from linkrank.plans.dump_jobs import merge_dump_into_revisions_job
@@ -144,3 +145,10 @@ def test_pages_that_vanish_take_their_scores_along(spark):
     after = settle(before, history([("a", ["a", "c"]), ("c", ["e"])]))
     expected, _ = rank_until_converged(latest_graph(history([("a", ["a", "c"]), ("c", ["e"])])), 1e-12, 300)
     assert {r["title"]: r["score"] for r in after.collect()} == pytest.approx({r["title"]: r["score"] for r in expected.collect()}, rel=2e-7)
+
+
+def test_the_estimated_size_of_components_does_not_grow_with_their_rounds(spark):
+    chain = spark.range(3000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = connected_components(chain)
+    assert found.select("component").distinct().count() == 1 and found.count() == 3001
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**40
